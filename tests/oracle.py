@@ -26,7 +26,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits) if abs(v) >= 1e-300 else 0.0
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
@@ -36,11 +36,11 @@ def _norm(v, digits: int):
     return v
 
 
-def bag(rows, digits: int = 9) -> Counter:
+def bag(rows, digits: int = 10) -> Counter:
     return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
 
 
-def compare(df, folder: str, sql: str, digits: int = 9) -> tuple[Counter, Counter]:
+def compare(df, folder: str, sql: str, digits: int = 10) -> tuple[Counter, Counter]:
     """Rows only in Spark's result and rows only in DuckDB's, compared as bags by column name."""
     names, expected = duckdb_rows(folder, sql)
     got = [tuple(r[n] for n in names) for r in df.select(*names).collect()]
