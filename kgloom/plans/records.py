@@ -23,7 +23,7 @@ from kgloom.operators.records import (
     unidentified_nodes,
     union_all,
 )
-from kgloom.operators.schema import conformance_failures, map_classes
+from kgloom.operators.schema import class_members, conformance_failures, map_classes
 from kgloom.plans.inputs import GraphInputs, linked_ends
 from kgloom.presets.biomedical import REGISTRY, SCHEMA
 from kgloom.sources.catalog import catalog_stats, header_report, load_catalog, read_raw
@@ -212,6 +212,12 @@ def node_table_stats(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_stats(load_catalog(spark, folder, RAW_NODE_TABLES))
 
 
+def edge_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per non-empty read partition of each relation table."""
+    g = _inputs(spark, folder)
+    return quality.partition_profile({t: g.table(t) for t in RAW_EDGE_TABLES})
+
+
 def gene_nodes_selected(spark: SparkSession, folder: str, fields: Iterable[str] = ("displayName", "approvedSymbol", "symbols")) -> DataFrame:
     """Gene nodes keeping only the chosen declared properties."""
     return _inputs(spark, folder).nodes("gene", fields)
@@ -281,6 +287,12 @@ def class_mapping(spark: SparkSession, folder: str) -> DataFrame:
     return map_classes(spark, SCHEMA, g.all_nodes(RAW_NODE_TABLES), g.all_edges(RAW_EDGE_TABLES))
 
 
+def class_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Records each schema class selects through the ``is_a`` hierarchy, subclasses included."""
+    g = _inputs(spark, folder)
+    return class_members(spark, SCHEMA, g.all_nodes(RAW_NODE_TABLES), g.all_edges(RAW_EDGE_TABLES))
+
+
 def unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Input labels with no schema class, with their record counts."""
     return class_mapping(spark, folder).where(F.col("schema_class").isNull()).select("kind", "label", "records")

@@ -110,3 +110,36 @@ def test_builders_have_no_shuffle_and_no_python(spark):
     for plan in plans:
         assert "Exchange" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_partition_profile_counts_every_row_once(spark):
+    from kgloom.operators.quality import partition_profile
+
+    # Odd rows: a null end and a repeated row, spread over three partitions.
+    rows = [("a", "b"), ("a", "b"), (None, "c"), ("d", "e"), ("f", None)]
+    df = spark.createDataFrame(rows, "src string, dst string").repartition(3)
+    other = spark.createDataFrame([("x", "y")], "src string, dst string").coalesce(1)
+    got = partition_profile({"t": df, "u": other}).collect()
+    per_table = {}
+    for r in got:
+        per_table.setdefault(r["table"], []).append((r["partition"], r["rows"]))
+    assert sum(n for _, n in per_table["t"]) == 5
+    assert len({p for p, _ in per_table["t"]}) == len(per_table["t"])
+    assert all(n > 0 for _, n in per_table["t"])
+    assert per_table["u"] == [(0, 1)]
+
+
+def test_class_members_walk_is_a(spark):
+    from kgloom.operators.schema import class_members, with_ancestors
+
+    nodes = spark.createDataFrame([("mondo:1", "mondo"), ("mondo:2", "mondo"), ("x:1", "nosuch"), ("y", None)], "id string, label string")
+    edges = spark.createDataFrame([("a", "b", "DrugHasTarget"), ("a", "b", "drughastarget ")], "src string, dst string, label string")
+    got = {(r["kind"], r["class"], r["label"], r["distance"], r["records"]) for r in class_members(spark, SCHEMA, nodes, edges).collect()}
+    assert got == {
+        ("node", "disorder", "mondo", 0, 2),
+        ("node", "disease", "mondo", 1, 2),
+        ("edge", "drug has target protein", "DrugHasTarget", 0, 1),
+        ("edge", "drug to gene association", "DrugHasTarget", 1, 1),
+    }
+    tagged = {r["id"]: r["classes"] for r in with_ancestors(spark, SCHEMA, nodes, "node").collect()}
+    assert tagged == {"mondo:1": ["disorder", "disease"], "mondo:2": ["disorder", "disease"], "x:1": None, "y": None}
