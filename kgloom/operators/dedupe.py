@@ -28,6 +28,31 @@ def nulls_last_key(columns: Sequence[str]) -> list[Column]:
     return fields
 
 
+def key_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], with_last: bool = False) -> DataFrame:
+    """One row per key (null parts group together): ``_first``, the row first in
+    ``order`` (ascending, nulls last) as a struct, ``_rows``, the rows sharing the
+    key, and with ``with_last`` also ``_last``, the row last in that order.
+
+    Rows are variable-length, so Spark aggregates them by sorting, but still
+    partially: each task reduces its own rows of a key before the shuffle.
+    The duplicate report and the deduplicated records can both be read off
+    one such grouping.
+    """
+    row = F.struct(*nulls_last_key(order))
+    aggs = [F.min(row).alias("_first"), F.count(F.lit(1)).alias("_rows")]
+    if with_last:
+        aggs.append(F.max(row).alias("_last"))
+    return df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(*aggs)
+
+
+def survivors(groups: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """The first row of each key group as plain columns, optionally with the rows it stands for."""
+    cols = [F.col(f"`{k}`") for k in keys] + [F.col(f"_first.v{i}").alias(c) for i, c in enumerate(order)]
+    if count_as:
+        cols.append(F.col("_rows").alias(count_as))
+    return groups.select(*cols)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One row per key: the row first in ``order`` (ascending, nulls last).
 
@@ -35,27 +60,26 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_a
     that the result should carry. With ``count_as`` the number of rows sharing
     each key is added under that name.
     """
-    aggs = [F.min(F.struct(*nulls_last_key(order))).alias("_s")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    grouped = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(*aggs)
-    cols = [F.col(f"`{k}`") for k in keys] + [F.col(f"_s.v{i}").alias(c) for i, c in enumerate(order)]
-    if count_as:
-        cols.append(F.col(count_as))
-    return grouped.select(*cols)
+    return survivors(key_groups(df, keys, order), keys, order, count_as)
+
+
+NODE_KEYS = ("id",)
+EDGE_KEYS = ("label", "src", "dst")
+
+
+def record_order(df: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The survivor order of a record frame: its non-key columns as declared."""
+    return [c for c in df.columns if c not in keys]
 
 
 def dedupe_node_records(nodes: DataFrame, spec: NodeSpec) -> DataFrame:
     """Typed node records, one per id, with the deterministic survivor."""
-    order = [c for c in nodes.columns if c != "id"]
-    return keep_first(nodes, ["id"], order).select(*nodes.columns)
+    return keep_first(nodes, NODE_KEYS, record_order(nodes, NODE_KEYS)).select(*nodes.columns)
 
 
 def dedupe_edge_records(edges: DataFrame, spec: EdgeSpec) -> DataFrame:
     """Typed edge records, one per (label, src, dst), plus ``merged``: rows sharing the key."""
-    keys = ["label", "src", "dst"]
-    order = [c for c in edges.columns if c not in keys]
-    out = keep_first(edges, keys, order, count_as="merged")
+    out = keep_first(edges, EDGE_KEYS, record_order(edges, EDGE_KEYS), count_as="merged")
     return out.select(*edges.columns, "merged")
 
 
