@@ -1,8 +1,9 @@
 """Network analytics over edge records: degrees, hubs, components, ancestors.
 
-Iterative jobs (components, ancestors) cut their lineage every round with
-``DataFrame.checkpoint()`` into the session's checkpoint folder, so a lost
-executor recomputes at most one round and plans stay small.
+Iterative jobs (components, ancestors) cut their lineage every round by
+writing the round as a parquet table under the session's shared workspace
+(``spark.checkpoint.dir``) and reading it back, so a lost executor
+recomputes at most one round and plans stay small.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kgloom.session import workspace_dir
+from kgloom.session import run_dir
 
 
 def undirected_links(edges: DataFrame) -> DataFrame:
@@ -73,9 +74,24 @@ def degree_quantiles(degree: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999, 1.0),
     return stats.select(F.inline(F.array(*rows)))
 
 
-def _checkpoint(df: DataFrame, spark: SparkSession) -> DataFrame:
-    workspace_dir(spark)
-    return df.checkpoint(eager=True)
+class _Rounds:
+    """Materialises each round of an iterative job as a parquet table in the shared workspace.
+
+    Reading a round back cuts its lineage, and the files stay readable when
+    an executor is lost. One write job per round; a checkpoint of an
+    uncached frame would compute the round twice.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.folder = run_dir(spark, job)
+        self.count = 0
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.folder}/round-{self.count}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -85,20 +101,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     the graph into stars centred on each component's smallest id in
     O(log^2 n) rounds. Each round is joins and ``min`` aggregations; nothing
     gathers a neighbourhood into one place, so a hub with millions of links
-    costs only its partial aggregates.
+    costs only its partial aggregates. The loop stops as soon as the links
+    form stars, checked by one aggregation per round.
     """
-    spark = edges.sparkSession
+    keep = _Rounds(edges.sparkSession, "components")
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     vertices = e.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("v")).distinct()
-    links = undirected_links(edges).select(F.col("a").alias("u"), F.col("b").alias("v"))
-    links = _checkpoint(links, spark)
+    # Links run from the larger id to the smaller, as the rounds leave them.
+    links = undirected_links(edges).select(F.col("b").alias("u"), F.col("a").alias("v"))
+    links = keep(links)
     for _ in range(max_rounds):
-        large = _large_star(links)
-        small = _checkpoint(_small_star(large), spark)
-        changed = small.exceptAll(links).limit(1).count() + links.exceptAll(small).limit(1).count()
-        links = small
-        if changed == 0:
+        if _is_star_forest(links):
             break
+        links = keep(_small_star(_large_star(links)))
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # After convergence each edge (u, v) has v the smallest id of u's component.
     parents = links.groupBy("u").agg(F.min("v").alias("component"))
     labelled = vertices.join(parents, vertices["v"] == parents["u"], "left").select(
@@ -108,6 +125,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labelled.join(sizes, "component").select("protein_id", "component", "size")
 
 
+def _is_star_forest(links: DataFrame) -> bool:
+    """True when every ``u`` links to exactly one ``v`` and no ``v`` links onward.
+
+    Links always run from the larger id to the smaller, so in such a forest
+    each ``v`` is the smallest id of its component: the fixed point of the
+    star rounds. One aggregation with map-side combining checks it, however
+    many links a hub has.
+    """
+    roles = links.select(F.col("u").alias("n"), F.lit(1).alias("child"), F.lit(0).alias("parent")).unionByName(
+        links.select(F.col("v").alias("n"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    per_node = roles.groupBy("n").agg(F.sum("child").alias("child"), F.max("parent").alias("parent"))
+    broken = per_node.where((F.col("child") > 1) | ((F.col("child") == 1) & (F.col("parent") == 1)))
+    return broken.limit(1).count() == 0
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
@@ -139,13 +172,13 @@ def ancestors(edges: DataFrame, max_depth: int = 10000) -> DataFrame:
     round and keeps those not seen before (an anti join), so cycles end the
     loop and each pair is found at its smallest depth.
     """
-    spark = edges.sparkSession
+    keep = _Rounds(edges.sparkSession, "ancestors")
     step = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
         F.col("src").alias("mid"), F.col("dst").alias("ancestor_id")
     ).distinct()
-    step = _checkpoint(step, spark)
+    step = keep(step)
     frontier = step.select(F.col("mid").alias("disorder_id"), "ancestor_id", F.lit(1).alias("depth"))
-    frontier = _checkpoint(frontier, spark)
+    frontier = keep(frontier)
     found = frontier
     depth = 1
     while depth < max_depth:
@@ -158,9 +191,9 @@ def ancestors(edges: DataFrame, max_depth: int = 10000) -> DataFrame:
             .join(found.select("disorder_id", "ancestor_id"), ["disorder_id", "ancestor_id"], "left_anti")
             .select("disorder_id", "ancestor_id", F.lit(depth).alias("depth"))
         )
-        nxt = _checkpoint(nxt, spark)
+        nxt = keep(nxt)
         if nxt.limit(1).count() == 0:
             break
-        found = _checkpoint(found.unionByName(nxt), spark)
+        found = keep(found.unionByName(nxt))
         frontier = nxt
     return found
