@@ -18,6 +18,7 @@ from kgloom.operators.dedupe import record_text_map
 from kgloom.operators.records import (
     EDGE_PROVENANCE,
     PROVENANCE,
+    edge_provenance_columns,
     edge_endpoints,
     sparse_properties,
     unidentified_nodes,
@@ -112,11 +113,10 @@ def drug_target_licences(spark: SparkSession, folder: str) -> DataFrame:
     one row per drug id and the protein side a semi join on distinct ids.
     """
     g = _inputs(spark, folder)
-    pairs = (
-        linked_ends(g.edges("drug_has_target"))
-        .groupBy("src", "dst")
-        .agg(F.min("licence").alias("licences"))
-    )
+    # Licences are a constant of the edge class, so distinct pairs (a hash
+    # aggregate) are taken first and the class's licence list added after.
+    licences = edge_provenance_columns(SCHEMA.edge("drug_has_target"), SCHEMA.licences)[2]
+    pairs = linked_ends(g.edges("drug_has_target")).select("src", "dst").distinct().select("src", "dst", licences.alias("licences"))
     drugs = g.deduped_nodes("drug").select(F.col("id").alias("src"), F.col("displayName").alias("drug_name"))
     proteins = g.nodes("protein").select(F.col("id").alias("dst")).distinct()
     return (
