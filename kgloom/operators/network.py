@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kgloom.operators.records import union_all
 from kgloom.session import run_dir
 
 
@@ -165,35 +166,38 @@ def _small_star(links: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def ancestors(edges: DataFrame, max_depth: int = 10000) -> DataFrame:
+def ancestors(edges: DataFrame, max_depth: int = 10000, compact_every: int = 32) -> DataFrame:
     """Every (node, ancestor) reachable by following edges src -> dst, with the fewest hops.
 
     Breadth-first: each round extends only the pairs found in the previous
     round and keeps those not seen before (an anti join), so cycles end the
-    loop and each pair is found at its smallest depth.
+    loop and each pair is found at its smallest depth. Each round's new pairs
+    are written once; the pairs seen so far are the union of those round
+    tables, folded into one table every ``compact_every`` rounds so the plan
+    stays small without rewriting everything found each round.
     """
     keep = _Rounds(edges.sparkSession, "ancestors")
     step = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
         F.col("src").alias("mid"), F.col("dst").alias("ancestor_id")
     ).distinct()
     step = keep(step)
-    frontier = step.select(F.col("mid").alias("disorder_id"), "ancestor_id", F.lit(1).alias("depth"))
-    frontier = keep(frontier)
-    found = frontier
-    depth = 1
-    while depth < max_depth:
-        depth += 1
+    frontier = keep(step.select(F.col("mid").alias("disorder_id"), "ancestor_id", F.lit(1).alias("depth")))
+    rounds = [frontier]
+    for depth in range(2, max_depth + 1):
+        seen = union_all([r.select("disorder_id", "ancestor_id") for r in rounds])
         nxt = (
             frontier.select("disorder_id", F.col("ancestor_id").alias("mid"))
             .join(step, "mid")
             .select("disorder_id", "ancestor_id")
             .distinct()
-            .join(found.select("disorder_id", "ancestor_id"), ["disorder_id", "ancestor_id"], "left_anti")
+            .join(seen, ["disorder_id", "ancestor_id"], "left_anti")
             .select("disorder_id", "ancestor_id", F.lit(depth).alias("depth"))
         )
         nxt = keep(nxt)
         if nxt.limit(1).count() == 0:
-            break
-        found = keep(found.unionByName(nxt))
+            return union_all(rounds)
+        rounds.append(nxt)
+        if len(rounds) >= compact_every:
+            rounds = [keep(union_all(rounds))]
         frontier = nxt
-    return found
+    raise RuntimeError(f"ancestor walk did not finish in {max_depth} rounds")

@@ -64,3 +64,34 @@ def test_degree_quantiles(spark):
     got = {r.q: r.degree_at_q for r in network.degree_quantiles(df).collect()}
     assert got[1.0] == 1000
     assert abs(got[0.5] - 500) <= 10 and abs(got[0.99] - 990) <= 10
+
+
+def _ancestors_brute(pairs):
+    up = {}
+    for a, b in pairs:
+        if a is not None and b is not None:
+            up.setdefault(a, set()).add(b)
+    out = {}
+    for start in up:
+        depth, frontier, seen = 0, {start}, {}
+        while frontier:
+            depth += 1
+            nxt = set()
+            for n in frontier:
+                for m in up.get(n, ()):
+                    if m not in seen:
+                        seen[m] = depth
+                        nxt.add(m)
+            frontier = nxt
+        for m, d in seen.items():
+            out[(start, m)] = d
+    return out
+
+
+def test_ancestors_match_brute_force_when_rounds_are_compacted(spark):
+    # A chain of twelve links, a repeated link, a null end and a three-node cycle.
+    pairs = [(f"d{i:02d}", f"d{i + 1:02d}") for i in range(12)]
+    pairs += [("d00", "d01"), (None, "d03"), ("x", "y"), ("y", "z"), ("z", "x")]
+    df = spark.createDataFrame(pairs, "src string, dst string")
+    got = {(r.disorder_id, r.ancestor_id): r.depth for r in network.ancestors(df, compact_every=2).collect()}
+    assert got == _ancestors_brute(pairs)
