@@ -3,6 +3,7 @@
 Both jobs keep their progress in a checkpoint folder, so a stopped job
 restarts where it left off. Their sinks are idempotent per micro-batch: a
 batch replayed after a failure rewrites exactly the files it wrote before.
+Neither keeps state between batches.
 Run them with ``availableNow`` to process what has arrived and stop, or with
 a processing-time trigger to keep up with new files.
 """
@@ -52,9 +53,13 @@ def _interaction_candidates(raw: DataFrame) -> DataFrame:
     )
 
 
-def interaction_edges_update(raw_stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the smallest raw list texts (nulls last) per edge key so far."""
-    rows = _interaction_candidates(raw_stream)
+def interaction_edges_update(raw: DataFrame) -> DataFrame:
+    """Per edge key in ``raw``: the smallest raw list texts (nulls last).
+
+    The smallest of the per-batch smallest rows is the smallest overall, so
+    batches can be reduced on their own and combined when read.
+    """
+    rows = _interaction_candidates(raw)
     best = F.min(F.struct(*nulls_last_key(LIST_COLUMNS))).alias("_s")
     return rows.groupBy(*EDGE_KEY).agg(best)
 
@@ -69,24 +74,27 @@ def start_interaction_edges(
 ) -> StreamingQuery:
     """Start the incremental interaction-edge build.
 
-    The aggregation runs in update mode; each micro-batch writes its changed
-    keys to ``table/batch=<id>`` (replaced if the batch is replayed). The
-    current edge table is the latest row per key, read by ``interaction_edge_table``.
+    Each micro-batch reduces its own rows to one per edge key and writes them
+    to ``table/batch=<id>``; a batch replayed after a failure reads the same
+    files and rewrites its own folder with the same rows. No state is kept
+    between batches, so nothing grows with the number of distinct keys; the
+    current edge table is the smallest row per key over all batches, read by
+    ``interaction_edge_table``.
     """
-    updates = interaction_edges_update(read_stream(spark, source, max_files_per_trigger))
+    raw = read_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        interaction_edges_update(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = raw.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def interaction_edge_table(spark: SparkSession, table: str) -> DataFrame:
-    """The edge table: for each key its row from the latest batch, lists split."""
+    """The edge table: for each key the smallest row over all batches, lists split."""
     updates = spark.read.parquet(table)
-    latest = updates.groupBy(*EDGE_KEY).agg(F.max_by("_s", "batch").alias("_s"))
+    latest = updates.groupBy(*EDGE_KEY).agg(F.min("_s").alias("_s"))
     return latest.select(
         "src",
         "dst",

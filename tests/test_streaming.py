@@ -76,3 +76,15 @@ def test_resolution_stream_restart_loses_and_repeats_nothing(spark, scratch):
     got = sorted((tuple(r) for r in spark.read.parquet(table).collect()), key=repr)
     want = sorted((tuple(r) for r in resolve_records(spark.createDataFrame(rows, cols)).collect()), key=repr)
     assert got == want
+
+
+def test_edge_stream_over_odd_table_equals_batch(spark, scratch):
+    from conftest import data_dir
+
+    from kgloom.plans.streams import streamed_interaction_edges
+
+    folder = data_dir("odd")
+    got = sorted((tuple(r) for r in streamed_interaction_edges(spark, folder, os.path.join(scratch, "s")).collect()), key=repr)
+    raw = [tuple(r) for r in spark.read.parquet(f"{folder}/protein_interacts_with_protein.parquet").select(
+        "memberOne", "memberTwo", "type", "methods", "databases", "evidenceTypes").collect()]
+    assert got == _batch_expected(spark, raw)
