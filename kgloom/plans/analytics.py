@@ -44,8 +44,8 @@ def drug_disorder_links(spark: SparkSession, folder: str) -> DataFrame:
 
     Each hop is first reduced to distinct pairs (the association hop to the
     best score per gene and disorder), so the joins see one row per pair.
-    The protein and gene counts are computed from two separate distinct
-    projections rather than one multi-distinct aggregate.
+    The paths are joined once; the two distinct counts and the best score
+    come from one aggregation over them.
     """
     g = GraphInputs(spark, folder, SCHEMA)
     targets = linked_ends(g.edges("drug_has_target")).select(F.col("src").alias("drug_id"), F.col("dst").alias("protein")).distinct()
@@ -55,18 +55,12 @@ def drug_disorder_links(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.col("src").alias("gene"), F.col("dst").alias("disorder_id"))
         .agg(F.max("score").alias("score"))
     )
-    drug_gene = targets.join(encoded, "protein").select("drug_id", "protein", "gene")
-    paths = drug_gene.join(assoc, "gene")
-    proteins = (
-        paths.select("drug_id", "disorder_id", "protein").distinct()
-        .groupBy("drug_id", "disorder_id").agg(F.count(F.lit(1)).alias("proteins"))
-    )
-    genes = (
-        paths.groupBy("drug_id", "disorder_id", "gene").agg(F.max("score").alias("score"))
-        .groupBy("drug_id", "disorder_id")
-        .agg(F.count(F.lit(1)).alias("genes"), F.max("score").alias("max_score"))
+    paths = targets.join(encoded, "protein").join(assoc, "gene")
+    return paths.groupBy("drug_id", "disorder_id").agg(
+        F.count_distinct("protein").alias("proteins"),
+        F.count_distinct("gene").alias("genes"),
+        F.max("score").alias("max_score"),
     )
-    return proteins.join(genes, ["drug_id", "disorder_id"]).select("drug_id", "disorder_id", "proteins", "genes", "max_score")
 
 
 def disorder_gene_evidence(spark: SparkSession, folder: str) -> DataFrame:
