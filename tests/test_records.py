@@ -143,3 +143,19 @@ def test_class_members_walk_is_a(spark):
     }
     tagged = {r["id"]: r["classes"] for r in with_ancestors(spark, SCHEMA, nodes, "node").collect()}
     assert tagged == {"mondo:1": ["disorder", "disease"], "mondo:2": ["disorder", "disease"], "x:1": None, "y": None}
+
+
+def test_approximate_key_counts_stay_within_five_percent(spark):
+    from conftest import data_dir
+
+    from kgloom.plans import records
+
+    folder = data_dir("odd")
+    for r in records.approximate_key_counts(spark, folder).collect():
+        if r["kind"] == "node":
+            df, key = records.class_nodes(spark, folder, r["class"]), ["id"]
+        else:
+            df, key = records.class_edges(spark, folder, r["class"]), ["label", "src", "dst"]
+        exact = df.select(*key).distinct().count()
+        assert r["rows"] == df.count()
+        assert abs(r["approx_distinct"] - exact) <= 0.05 * exact, (r["class"], r["approx_distinct"], exact)
