@@ -2,14 +2,17 @@
 
 Both jobs keep their progress in a checkpoint folder, so a stopped job
 restarts where it left off. Their sinks are idempotent per micro-batch: a
-batch replayed after a failure rewrites exactly the files it wrote before.
-Neither keeps state between batches.
+replayed batch either adds rows that cannot change the result or is skipped
+by the file sink's commit log. Neither keeps state between batches, and
+neither deletes files.
 Run them with ``availableNow`` to process what has arrived and stop, or with
 a processing-time trigger to keep up with new files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,8 +78,9 @@ def start_interaction_edges(
     """Start the incremental interaction-edge build.
 
     Each micro-batch reduces its own rows to one per edge key and writes them
-    to ``table/batch=<id>``; a batch replayed after a failure reads the same
-    files and rewrites its own folder with the same rows. No state is kept
+    to a new folder ``table/attempt=<batch id>-<unique>``; a batch replayed
+    after a failure reads the same files and writes the same rows again,
+    which cannot change the smallest row per key. No state is kept
     between batches, so nothing grows with the number of distinct keys; the
     current edge table is the smallest row per key over all batches, read by
     ``interaction_edge_table``.
@@ -84,7 +88,11 @@ def start_interaction_edges(
     raw = read_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        interaction_edges_update(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        # A replayed batch adds a second, equal copy under a new attempt
+        # folder; the smallest row per key is the same either way, so nothing
+        # is ever deleted.
+        folder = f"{table}/attempt={batch_id}-{uuid.uuid4().hex}"
+        interaction_edges_update(batch).write.mode("errorifexists").parquet(folder)
 
     writer = raw.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
