@@ -75,3 +75,15 @@ def test_unresolved_counts_and_profile(spark):
     profile = resolution_profile(records).collect()
     assert sum(r.records for r in profile) == len(CASES)
     assert sum(r.resolved for r in profile) == sum(1 for c in CASES if c[8] is not None)
+
+
+def test_resolution_and_map_views_plan_without_shuffle_or_python(spark):
+    from conftest import data_dir
+
+    from kgloom.plans import interactions, records
+
+    folder = data_dir("sf0.001")
+    for df in (interactions.resolved_ids(spark, folder), records.all_edges(spark, folder)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
