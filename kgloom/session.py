@@ -52,3 +52,26 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 512 << 20) -> dict[str, str]:
+    """Session settings for a build over ``input_bytes`` of tables on ``total_cores`` cores.
+
+    Shuffles start with enough partitions that each holds about
+    ``partition_bytes`` of the input (never fewer than two per core) and
+    adaptive execution merges the small ones, splits skewed join partitions
+    and broadcasts a join side only once its measured size is under the
+    threshold. Scans split files into tasks of a quarter of that size.
+    Pass the result to ``SparkSession.builder.config(map=...)``.
+    """
+    if input_bytes < 0 or total_cores < 1 or partition_bytes < 1:
+        raise ValueError("input_bytes must be >= 0, total_cores and partition_bytes >= 1")
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 4),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes // 4),
+    }

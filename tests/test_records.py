@@ -159,3 +159,15 @@ def test_approximate_key_counts_stay_within_five_percent(spark):
         exact = df.select(*key).distinct().count()
         assert r["rows"] == df.count()
         assert abs(r["approx_distinct"] - exact) <= 0.05 * exact, (r["class"], r["approx_distinct"], exact)
+
+
+def test_cluster_settings_size_partitions_to_the_input():
+    from kgloom.session import cluster_settings
+
+    big = cluster_settings(100 << 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 204800
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    small = cluster_settings(1 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    with pytest.raises(ValueError):
+        cluster_settings(1, 0)
