@@ -171,3 +171,17 @@ def test_cluster_settings_size_partitions_to_the_input():
     assert small["spark.sql.shuffle.partitions"] == "16"
     with pytest.raises(ValueError):
         cluster_settings(1, 0)
+
+
+def test_nodes_from_typed_csv_headers_equal_nodes_from_parquet(spark, scratch):
+    from kgloom.plans.inputs import GraphInputs
+
+    # Made-up protein rows; the CSV carries typed headers and an unnamed class column.
+    rows = [("uniprot.P1", "one", "MKV", "a|b", None, "G1", "9606", "Protein"), ("UNIPROT.P2", "", "MA", "", "c", "G2", "9606.0", "Protein")]
+    plain = spark.createDataFrame(rows, "primaryDomainId string, displayName string, sequence string, synonyms string, comments string, geneName string, taxid string, label string")
+    typed = plain.toDF("primaryDomainId:ID", "displayName:string", "sequence:string", "synonyms:string[]", "comments:string", "geneName:string", "taxid:long", ":LABEL")
+    typed.write.option("header", True).csv(os.path.join(scratch, "protein.csv"))
+    from_csv = GraphInputs(spark, scratch, SCHEMA, fmt="csv").nodes("protein")
+    from_frame = GraphInputs(spark, None, SCHEMA, overrides={"protein": plain.drop("label")}).nodes("protein")
+    assert from_csv.columns == from_frame.columns
+    assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(map(tuple, from_frame.collect()), key=repr)
