@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kgloom.operators.records import union_all
-from kgloom.session import run_dir
+from kgloom.session import hadoop_fs, run_dir
 
 
 def undirected_links(edges: DataFrame) -> DataFrame:
@@ -80,19 +80,30 @@ class _Rounds:
 
     Reading a round back cuts its lineage, and the files stay readable when
     an executor is lost. One write job per round; a checkpoint of an
-    uncached frame would compute the round twice.
+    uncached frame would compute the round twice. A round table that no
+    later plan reads is removed as soon as the job moves past it; only
+    tables this object wrote, under its own new folder, are ever removed.
     """
 
     def __init__(self, spark: SparkSession, job: str) -> None:
         self.spark = spark
         self.folder = run_dir(spark, job)
         self.count = 0
+        self.paths: dict[int, str] = {}
 
     def __call__(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/round-{self.count}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
+        self.paths[id(out := self.spark.read.parquet(path))] = path
+        return out
+
+    def remove(self, df: DataFrame) -> None:
+        """Delete the table behind ``df``, a frame this object returned and no plan still needs."""
+        path = self.paths.pop(id(df), None)
+        if path is not None:
+            fs, jpath = hadoop_fs(self.spark, path)
+            fs.delete(jpath, True)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -114,7 +125,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         if _is_star_forest(links):
             break
-        links = keep(_small_star(_large_star(links)))
+        previous, links = links, keep(_small_star(_large_star(links)))
+        keep.remove(previous)
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # After convergence each edge (u, v) has v the smallest id of u's component.
@@ -195,9 +207,19 @@ def ancestors(edges: DataFrame, max_depth: int = 10000, compact_every: int = 32)
         )
         nxt = keep(nxt)
         if nxt.limit(1).count() == 0:
+            keep.remove(nxt)
+            if not any(r is frontier for r in rounds):
+                keep.remove(frontier)
+            keep.remove(step)
             return union_all(rounds)
+        if not any(r is frontier for r in rounds):
+            keep.remove(frontier)
         rounds.append(nxt)
         if len(rounds) >= compact_every:
-            rounds = [keep(union_all(rounds))]
+            compacted = keep(union_all(rounds))
+            for r in rounds:
+                if r is not nxt:
+                    keep.remove(r)
+            rounds = [compacted]
         frontier = nxt
     raise RuntimeError(f"ancestor walk did not finish in {max_depth} rounds")
