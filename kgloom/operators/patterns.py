@@ -14,6 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def edges_by_label(edges: DataFrame, folder: str, labels: list[str] | None = None) -> DataFrame:
+    """The edges written once under ``folder`` partitioned by label, and read back.
+
+    A pattern with many hops filters the edges by label once per hop; over
+    this table each such filter prunes to its label's folder, so the edges
+    are read in full once instead of once per hop. ``labels`` keeps only the
+    labels the caller's patterns use. Rows are spread by label and a hash of
+    the ends into at most ``spark.sql.shuffle.partitions`` tasks, a few
+    buckets per label, so a label holding most edges is written by several
+    tasks and each task writes few files.
+    """
+    spark = edges.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = edges.select("src", "dst", "label")
+    if labels is not None:
+        kept = kept.where(F.col("label").isin(list(labels)))
+    buckets = max(1, parts // max(1, len(labels) if labels else 16))
+    bucket = F.pmod(F.xxhash64("src", "dst"), F.lit(buckets))
+    kept.repartition(parts, "label", bucket).write.mode("errorifexists").partitionBy("label").parquet(folder)
+    return spark.read.schema("src string, dst string, label string").parquet(folder)
+
+
 def with_label(nodes: DataFrame, label: str) -> DataFrame:
     """Ids of nodes whose label list contains ``label``."""
     return nodes.where(F.array_contains("labels", label)).select("id")

@@ -72,3 +72,15 @@ def test_interactor_context_requires_type(spark):
     nodes, edges = _graph(spark)
     rows = patterns.interactor_context(nodes, edges).collect()
     assert [(r.n, r.o, r.typ, r.src) for r in rows] == [("a1", "org", "protein", "intact")]
+
+
+def test_many_hop_patterns_give_equal_rows_over_label_partitioned_edges(spark):
+    from conftest import data_dir
+
+    from kgloom.plans import interactions
+
+    folder = data_dir("odd")
+    for job in (interactions.interaction_evidence, interactions.interaction_summary, interactions.interactor_context):
+        direct = job(spark, folder)
+        indexed = job(spark, folder, index_min_bytes=0)
+        assert indexed.exceptAll(direct).count() == 0 and direct.exceptAll(indexed).count() == 0, job.__name__
