@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from kgloom.operators.dedupe import dedupe_node_records, keep_first, record_text_map
 from kgloom.operators.records import PROVENANCE, build_edges, build_nodes
