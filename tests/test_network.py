@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from kgloom.operators import network
 
 
@@ -95,3 +97,37 @@ def test_ancestors_match_brute_force_when_rounds_are_compacted(spark):
     df = spark.createDataFrame(pairs, "src string, dst string")
     got = {(r.disorder_id, r.ancestor_id): r.depth for r in network.ancestors(df, compact_every=2).collect()}
     assert got == _ancestors_brute(pairs)
+
+
+def test_a_hub_holding_a_third_of_the_rows(spark):
+    from kgloom.operators.dedupe import keep_first
+    from kgloom.operators.quality import dangling_edge_report
+
+    rng = random.Random(11)
+    others = [f"q{i:03d}" for i in range(200)]
+    # One protein is an end of a third of the rows; the rest link at random, with repeats and nulls.
+    pairs = [("hub", rng.choice(others)) for _ in range(300)]
+    pairs += [(rng.choice(others), rng.choice(others)) for _ in range(560)]
+    pairs += [(None, "hub"), ("hub", None), ("hub", "hub")] + pairs[:40]
+    df = spark.createDataFrame(pairs, "src string, dst string").repartition(7)
+    got = {r.protein_id: (r.component, r.size) for r in network.connected_components(df).collect()}
+    assert got == _components_brute(pairs)
+    degree = {r.protein_id: r.degree for r in network.degrees(df).collect()}
+    partners = {}
+    for a, b in pairs:
+        if a is not None and b is not None and a != b:
+            partners.setdefault(a, set()).add(b)
+            partners.setdefault(b, set()).add(a)
+    assert degree["hub"] == len(partners["hub"])
+    assert all(degree[p] == len(partners.get(p, ())) for p in degree)
+    nodes = spark.createDataFrame([(p,) for p in others[:100]], "id string")
+    report = {(r["end"]): (r["edges"], r["null_ends"], r["dangling"]) for r in dangling_edge_report({"t": df}, nodes).collect()}
+    known = set(others[:100])
+    for end, i in (("src", 0), ("dst", 1)):
+        values = [p[i] for p in pairs]
+        want = (len(values), sum(v is None for v in values), sum(v is not None and v not in known for v in values))
+        assert report[end] == want
+    keyed = df.where(F.col("src") == "hub").select(F.col("src").alias("k"), "dst")
+    first = {r.k: (r.dst, r.c) for r in keep_first(keyed, ["k"], ["dst"], count_as="c").collect()}
+    hub_ends = [b for a, b in pairs if a == "hub"]
+    assert first == {"hub": (min(b for b in hub_ends if b is not None), len(hub_ends))}
