@@ -99,11 +99,76 @@ def start_interaction_edges(
     return writer.start()
 
 
+COMPACTED = "_compacted"
+
+
+def _batch_number(attempt: str) -> int:
+    return int(attempt.split("=", 1)[1].split("-", 1)[0])
+
+
+def _latest_compaction(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """(last batch covered, folder) of the newest finished compaction, if any (a file listing)."""
+    fs, path = hadoop_fs(spark, f"{table}/{COMPACTED}")
+    if not fs.exists(path):
+        return None
+    best = None
+    for status in fs.listStatus(path):
+        folder = status.getPath()
+        if status.isDirectory() and folder.getName().startswith("upto=") and fs.exists(folder.suffix("/_SUCCESS")):
+            upto = _batch_number(folder.getName())
+            if best is None or upto > best[0]:
+                best = (upto, folder.toString())
+    return best
+
+
+def _reduced_rows(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
+    """Per-key rows of every batch not yet compacted, unioned with the newest compaction.
+
+    Returns the rows (None when there are none) and the last batch number they cover (-1 for none).
+    """
+    schema = "label string, src string, dst string, _s struct<n0:boolean,v0:string,n1:boolean,v1:string,n2:boolean,v2:string>"
+    latest = _latest_compaction(spark, table)
+    parts, upto = [], -1
+    if latest is not None:
+        upto = latest[0]
+        parts.append(spark.read.schema(schema).parquet(latest[1]))
+    fs, path = hadoop_fs(spark, table)
+    attempts = []
+    if fs.exists(path):
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("attempt=") and _batch_number(name) > upto:
+                attempts.append((_batch_number(name), status.getPath().toString()))
+    if attempts:
+        parts.append(spark.read.schema(schema).parquet(*[folder for _, folder in attempts]))
+        upto = max(upto, max(n for n, _ in attempts))
+    if not parts:
+        return None, upto
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy(*EDGE_KEY).agg(F.min("_s").alias("_s")), upto
+
+
+def compact_interaction_edges(spark: SparkSession, table: str) -> int:
+    """Fold every batch written so far into one new compaction folder; returns the last batch it covers.
+
+    Readers then scan the newest compaction plus the batches after it.
+    Nothing is deleted: older batches and compactions stay, ignored by
+    readers, so a running stream and a reader are never disturbed.
+    """
+    rows, upto = _reduced_rows(spark, table)
+    if rows is not None:
+        rows.write.mode("errorifexists").parquet(f"{table}/{COMPACTED}/upto={upto}-{uuid.uuid4().hex}")
+    return upto
+
+
 def interaction_edge_table(spark: SparkSession, table: str) -> DataFrame:
     """The edge table: for each key the smallest row over all batches, lists split."""
-    updates = spark.read.parquet(table)
-    latest = updates.groupBy(*EDGE_KEY).agg(F.min("_s").alias("_s"))
-    return latest.select(
+    rows, _ = _reduced_rows(spark, table)
+    if rows is None:
+        raise FileNotFoundError(f"no batches under {table}")
+    return rows.select(
         "src",
         "dst",
         "label",

@@ -88,3 +88,20 @@ def test_edge_stream_over_odd_table_equals_batch(spark, scratch):
     raw = [tuple(r) for r in spark.read.parquet(f"{folder}/protein_interacts_with_protein.parquet").select(
         "memberOne", "memberTwo", "type", "methods", "databases", "evidenceTypes").collect()]
     assert got == _batch_expected(spark, raw)
+
+
+def test_compaction_keeps_the_edge_table_equal(spark, scratch):
+    from kgloom.streaming.jobs import compact_interaction_edges
+
+    source = os.path.join(scratch, "in")
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    _write(spark, BATCH_ONE, source, "part1")
+    run_to_end(start_interaction_edges(spark, f"{source}/*", table, ckpt))
+    assert compact_interaction_edges(spark, table) == 0
+    _write(spark, BATCH_TWO, source, "part2")
+    run_to_end(start_interaction_edges(spark, f"{source}/*", table, ckpt))
+    got = sorted((tuple(r) for r in interaction_edge_table(spark, table).collect()), key=repr)
+    assert got == _batch_expected(spark, BATCH_ONE + BATCH_TWO)
+    assert compact_interaction_edges(spark, table) == 1
+    again = sorted((tuple(r) for r in interaction_edge_table(spark, table).collect()), key=repr)
+    assert again == got
