@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgloom.llm import contamination
+from kgloom.llm import contamination, similar
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,10 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         contamination.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"),
     )
+
+
+def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies of each document: five-word shingles, Jaccard similarity of 0.8 or more."""
+    return similar.similar_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "n_links"
+    )
