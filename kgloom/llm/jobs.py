@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgloom.llm import contamination, similar
+from kgloom.llm import contamination, packing, shards, similar
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +38,24 @@ def similar_document_classes(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_documents(_table(spark, folder, "documents")).select(
         "doc_id", "n_shingles", "component_id", "n_links"
     )
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of near-equal bytes that keep equal texts together."""
+    return shards.balanced_shards(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of 1024 tokens: where each piece of each document lies, and its ids' checksum."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), packing.default_tokenizer(), keep=["doc_id"])
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
