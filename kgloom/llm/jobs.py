@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgloom.llm import contamination, packing, shards, similar
+from kgloom.llm import chat, contamination, packing, quality, shards, similar
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,34 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements, failed rules and verdict of the current quality policy for each document."""
+    ledger = F.col("ledger")
+    return quality.with_ledger(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *[ledger[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        (~quality.accepted(ledger, "base")).alias("base_failed"),
+        quality.accepted(ledger, "2").alias("kept"),
+        ledger["failures"].alias("failures"),
+    )
+
+
+def conversation_digests(events: DataFrame) -> DataFrame:
+    """Format the conversations of an event log, read the result back and digest what it holds."""
+    formatted = chat.format_conversations(chat.final_messages(events))
+    read = formatted.select(
+        "conv_id",
+        chat.formatted_text(F.col("segments")).alias("formatted"),
+        chat.learned_text(F.col("segments")).alias("learned"),
+    ).withColumn("turns", chat.read_turns(F.col("formatted")))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("bigint").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
