@@ -148,18 +148,3 @@ def is_contaminated(n_words: Column, n_hit: Column, one_in: int = 20) -> Column:
     """True where at least one word in ``one_in`` lies inside a benchmark window."""
     return (n_hit > 0) & (n_hit * one_in >= n_words)
 
-
-def cut_hits(text: Column, hits: Column) -> Column:
-    """The text without the code points inside any hit."""
-    ordered = F.array_sort(F.transform(hits, lambda h: F.struct(h["start"].alias("start"), h["end"].alias("end"))))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    merged = F.aggregate(
-        ordered,
-        start,
-        lambda done, h: F.struct(
-            F.concat(done["text"], F.substring(text, done["at"] + 1, F.greatest(h["start"] - done["at"], F.lit(0)))).alias("text"),
-            F.greatest(done["at"], h["end"]).alias("at"),
-        ),
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(hits) > 0, merged).otherwise(text)
