@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgloom.llm import chat, contamination, packing, pages, quality, secrets, shards, similar
+from kgloom.llm import chat, contamination, packing, pages, quality, scoring, secrets, shards, similar
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +116,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page."""
     texts = pages.extract_pages(_table(spark, folder, "pages"), keep=["page_id", "url"])
     return texts.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document, learned from four fifths of them, beside that by word frequencies."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    scored = scoring.score_texts(
+        _table(spark, folder, "documents").withColumn("held_out", held_out), ~F.col("held_out"), ["doc_id", "held_out"]
+    )
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

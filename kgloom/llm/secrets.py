@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kgloom.llm.words import map_text
+from kgloom.session import run_dir
 
 #: Kinds of span, in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "format"]
@@ -182,6 +183,9 @@ def learn_formats(docs: DataFrame, text: str = "text", sample: int = 3000) -> Fo
     """
     found = map_text(docs, text, [], "found array<struct<kind:string,value:string>>", _examples)
     values = found.select(F.inline("found")).where(F.length("value") <= 200).distinct()
+    path = run_dir(docs.sparkSession, "secret-formats")
+    values.write.parquet(path)
+    values = docs.sparkSession.read.parquet(path)
     picked = [
         values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(sample)
         for kind in ("assign", "access", "hex", "ordinary")
