@@ -74,7 +74,8 @@ def with_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
         F.when(again, _repeated(F.col("windows"))).otherwise(0).cast("bigint").alias("n_repeat_words"),
         F.regexp_count("text", F.lit(rf"\b(?i:{'|'.join(INSULTS)})\b")).cast("bigint").alias("n_insults"),
     )
-    df = df.select("doc", measures.alias("m"))
+    # A generator keeps later filters on the ledger above it; pushed down, they would compute all of this again.
+    df = df.select("doc", F.inline(F.array(F.struct(measures.alias("m")))))
     rules = _rules(F.col("m"))
     failures = sum((F.when(rules[r], 1 << i).otherwise(0) for i, r in enumerate(RULES)), F.lit(0))
     return df.select("doc.*", F.struct("m.*", failures.cast("bigint").alias("failures")).alias("ledger"))
