@@ -84,7 +84,7 @@ def pack_documents(
     A null text counts as an empty one, which is its closing id alone. Repeated
     rows are packed each. ``tokenizer`` is the vocabulary file's path on every worker.
     """
-    narrow = docs.select(*keep, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    narrow = docs.select(*keep, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_tokenised"))
     new = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
     schema = T.StructType([*narrow.schema.fields[:-1], *T._parse_datatype_string(new).fields])
 

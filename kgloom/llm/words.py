@@ -67,7 +67,7 @@ def map_text(
     A null text is passed as an empty one. Nothing is shuffled.
     """
     new = T._parse_datatype_string(added)
-    narrow = df.select(*keep, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    narrow = df.select(*keep, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_scanned"))
     schema = T.StructType([*narrow.schema.fields[:-1], *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
