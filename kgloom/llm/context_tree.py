@@ -30,54 +30,56 @@ class ContextTree:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int) -> None:
         self.depth = depth
-        self.nodes: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        below: tuple[np.ndarray, np.ndarray] | None = None
-        for length in range(depth, -1, -1):
-            short = grams & np.uint64((1 << (8 * (length + 1))) - 1)
-            keys, zeros, ones = self._bits(short, counts)
+        self.nodes = [self._weigh(grams, counts, bit) for bit in range(8)]
+        self._remember(grams)
+
+    def _weigh(self, grams: np.ndarray, counts: np.ndarray, bit: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each context length: the decisions seen (context and the byte's bits so far), their estimates and weights."""
+        node, one = self._decisions(grams, bit)
+        keys, zeros, ones = self._add_up(node, counts * ~one, counts * one)
+        levels, below = [], None
+        for length in range(self.depth, -1, -1):
+            if length < self.depth:
+                keys, zeros, ones = self._add_up(self._within(keys, length), zeros, ones)
             estimate = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - _LN_PI
             if below is None:
                 weighted, stop = estimate, np.ones(len(keys))
             else:
                 child, logs = below
-                parent = child & np.uint64((1 << (8 * (length + 1))) - 1)
-                split = np.bincount(np.searchsorted(keys, parent), logs, len(keys))
+                split = np.bincount(np.searchsorted(keys, self._within(child, length)), logs, len(keys))
                 weighted = np.logaddexp(estimate, split) - np.log(2)
                 stop = np.exp(estimate - np.log(2) - weighted)
-            self.nodes.insert(0, (keys, ((ones + 0.5) / (zeros + ones + 1)).astype("f4"), stop.astype("f4")))
+            levels.insert(0, (keys, ((ones + 0.5) / (zeros + ones + 1)).astype("f4"), stop.astype("f4")))
             below = keys, weighted
-        self._remember(grams)
+        return levels
 
     @staticmethod
-    def _bits(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct decisions (context, bits of the byte so far) and how often a 0 and a 1 followed."""
-        grams, inverse = np.unique(grams, return_inverse=True)
-        counts = np.bincount(inverse, counts, len(grams))
-        context, byte = grams & ~np.uint64(255), grams & np.uint64(255)
-        keys, zeros, ones = [], [], []
-        for bit in range(8):
-            node = context | ((byte | np.uint64(256)) >> np.uint64(8 - bit))
-            node, inverse = np.unique(node, return_inverse=True)
-            one = (byte >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            keys.append(node)
-            ones.append(np.bincount(inverse, counts * one, len(node)))
-            zeros.append(np.bincount(inverse, counts * ~one, len(node)))
-        keys = np.concatenate(keys)
-        order = np.argsort(keys)
-        return keys[order], np.concatenate(zeros)[order], np.concatenate(ones)[order]
+    def _decisions(grams: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        byte = grams & np.uint64(255)
+        node = (grams & ~np.uint64(255)) | ((byte | np.uint64(256)) >> np.uint64(8 - bit))
+        return node, (byte >> np.uint64(7 - bit)) & np.uint64(1) == 1
+
+    @staticmethod
+    def _within(keys: np.ndarray, length: int) -> np.ndarray:
+        """The decisions with their contexts cut to the last ``length`` bytes."""
+        return keys & np.uint64((1 << (8 * (length + 1))) - 1)
+
+    @staticmethod
+    def _add_up(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        total, inverse = np.unique(keys, return_inverse=True)
+        return total, np.bincount(inverse, zeros, len(total)), np.bincount(inverse, ones, len(total))
 
     def _mix(self, grams: np.ndarray) -> np.ndarray:
         """Base-10 logarithm of the probability of each string's last byte after the bytes before it."""
         total = np.zeros(len(grams))
         for bit in range(8):
-            node = ((grams & np.uint64(255)) | np.uint64(256)) >> np.uint64(8 - bit)
-            one = (grams >> np.uint64(7 - bit)) & np.uint64(1) == 1
+            node, one = self._decisions(grams, bit)
             p, seen = np.full(len(grams), 0.5), np.zeros(len(grams), bool)
             for length in range(self.depth, -1, -1):
-                keys, estimate, stop = self.nodes[length]
+                keys, estimate, stop = self.nodes[bit][length]
                 if not len(keys):
                     continue
-                key = (grams & np.uint64((1 << (8 * (length + 1))) - 256)) | node
+                key = self._within(node, length)
                 at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
                 found = keys[at] == key
                 own = estimate[at].astype(float)

@@ -26,6 +26,7 @@ _END = np.uint64(0xE2D)
 #: Spreads strings of bytes evenly over the buckets, and its inverse.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _GATHER = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_CHUNK = 1 << 18
 _COUNTS = "kind int, bucket int, keys binary, counts binary"
 _NAMES = ["kind", "bucket", "keys", "counts"]
 
@@ -78,22 +79,42 @@ def _sum_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nd
     return total, np.bincount(inverse, np.concatenate(counts), len(total)).astype(np.int64)
 
 
+class _Tally:
+    """Counts of keys, added up as soon as there are many of them."""
+
+    def __init__(self) -> None:
+        self.keys: list[np.ndarray] = []
+        self.counts: list[np.ndarray] = []
+        self.waiting = 0
+
+    def add(self, keys: np.ndarray) -> None:
+        keys, counts = np.unique(keys, return_counts=True)
+        self.keys.append(keys)
+        self.counts.append(counts)
+        self.waiting += len(keys)
+        if self.waiting > 1 << 20:
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = _sum_counts(self.keys, self.counts)
+        self.keys, self.counts, self.waiting = [keys], [counts], 0
+        return keys, counts
+
+
 def _count(depth: int, buckets: int):
     """Texts to packed counts of words (kind 0) and of strings of bytes (kind 1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[list] = [[], []]
-            for chunk in chunks(batch.column(0)):
+            tallies = [_Tally(), _Tally()]
+            for chunk in chunks(batch.column(0), _CHUNK):
                 words = find_words(chunk, SPACED)
-                found[0].append(np.unique(np.append(words.key, np.full(chunk.rows, _END)), return_counts=True))
-                found[1].append(np.unique(_byte_strings(chunk, words, depth)[0], return_counts=True))
+                tallies[0].add(np.append(words.key, np.full(chunk.rows, _END)))
+                tallies[1].add(_byte_strings(chunk, words, depth)[0] * _SPREAD)
             rows = []
-            for kind, parts in enumerate(found):
-                if parts:
-                    keys, counts = map(list, zip(*parts, strict=True))
-                    keys, counts = _sum_counts([k * _SPREAD for k in keys] if kind else keys, counts)
-                    rows += _packed(kind, keys, counts, buckets)
+            for kind, tally in enumerate(tallies):
+                if tally.keys:
+                    rows += _packed(kind, *tally.total(), buckets)
             yield _rows(rows, _NAMES, [pa.int32(), pa.int32(), pa.binary(), pa.binary()])
 
     return run
@@ -161,7 +182,7 @@ def _score(model, names: list[str]):
         for batch in batches:
             sums: list[list[np.ndarray]] = [[], [], [], []]
             rare: list[bytes] = []
-            for chunk in chunks(batch.column(batch.num_columns - 1)):
+            for chunk in chunks(batch.column(batch.num_columns - 1), _CHUNK):
                 words = find_words(chunk, SPACED)
                 keys = np.append(words.key, np.full(chunk.rows, _END))
                 owner = np.append(words.row, np.arange(chunk.rows))
@@ -201,23 +222,33 @@ def _ask(buckets: int):
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Sum over each row's words of one bucket: how many are known, and the logarithms of their counts."""
-    kind = table["kind"].to_numpy()
-    words, counts = _arrays(table.filter(pa.array(kind == 0)), "keys", "counts")
-    keys, rows = _arrays(table.filter(pa.array(kind == 2)), "keys", "counts")
-    count = np.zeros(len(keys))
-    if len(words):
-        at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-        count = np.where(words[at] == keys, counts[at], 0)
+def _answer(buckets: int):
+    """Sum over each row's words of one bucket, packed for the buckets of the rows: known words, and logarithms of counts."""
+
+    def run(table: pa.Table) -> pa.Table:
+        kind = table["kind"].to_numpy()
+        words, counts = _arrays(table.filter(pa.array(kind == 0)), "keys", "counts")
+        keys, rows = _arrays(table.filter(pa.array(kind == 2)), "keys", "counts")
+        count = np.zeros(len(keys))
+        if len(words):
+            at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+            count = np.where(words[at] == keys, counts[at], 0)
+        row, inverse = np.unique(rows.astype(np.uint64) * _SPREAD, return_inverse=True)
+        known = np.bincount(inverse, count > 0, len(row)).astype(np.int64)
+        logs = np.bincount(inverse, np.log10(count + 0.5), len(row)).astype(float)
+        both = zip(_packed(3, row, known, buckets), _packed(3, row, logs.view(np.int64), buckets), strict=True)
+        names, kinds = ["bucket", "keys", "counts", "logs"], [pa.int32(), *[pa.binary()] * 3]
+        return pa.Table.from_batches([_rows([(*a[1:], b[3]) for a, b in both], names, kinds)])
+
+    return run
+
+
+def _row_sums(table: pa.Table) -> pa.Table:
+    rows, known = _arrays(table, "keys", "counts")
+    logs = np.frombuffer(b"".join(table["logs"].to_pylist()), "<f8")
     row, inverse = np.unique(rows, return_inverse=True)
-    return pa.table(
-        {
-            "row": row,
-            "known": np.bincount(inverse, count > 0, len(row)).astype(np.int64),
-            "logs": np.bincount(inverse, np.log10(count + 0.5), len(row)),
-        }
-    )
+    more = np.bincount(inverse, known, len(row)).astype(np.int64), np.bincount(inverse, logs, len(row)).astype(float)
+    return pa.table({"row": (row * _GATHER).view(np.int64), "more_known": more[0], "more_logs": more[1]})
 
 
 def score_texts(
@@ -226,7 +257,7 @@ def score_texts(
     keep: list[str],
     text: str = "text",
     depth: int = 5,
-    frequent_words: int = 1 << 20,
+    frequent_words: int = 1 << 18,
     max_strings: int = 4 << 20,
 ) -> DataFrame:
     """``keep`` columns of every document with its scores by models learned from the ``training`` ones.
@@ -272,14 +303,15 @@ def score_texts(
     narrow = docs.select(*keep, whole)
     new = "row bigint, n_tokens bigint, known bigint, logs double, score double, rare binary"
     schema = T.StructType([*narrow.schema.fields[:-1], *T._parse_datatype_string(new).fields])
-    scored = narrow.mapInArrow(_score(spark.sparkContext.broadcast(model), schema.names), schema)
-    scored.write.parquet(f"{folder}/scored")
+    shared = spark.sparkContext.broadcast(model)
+    narrow.mapInArrow(_score(shared, schema.names), schema).write.parquet(f"{folder}/scored")
+    shared.destroy()
     scored = spark.read.parquet(f"{folder}/scored")
 
     asked = scored.where("length(rare) > 0").select("row", "rare").mapInArrow(_ask(buckets), _COUNTS)
     both = asked.unionByName(counts.where("kind = 0").select(*_NAMES))
-    rest = both.groupBy("bucket").applyInArrow(_answer, "row bigint, known bigint, logs double")
-    rest = rest.groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("logs").alias("more_logs"))
+    rest = both.groupBy("bucket").applyInArrow(_answer(buckets), "bucket int, keys binary, counts binary, logs binary")
+    rest = rest.groupBy("bucket").applyInArrow(_row_sums, "row bigint, more_known bigint, more_logs double")
     scale = float(np.log10(tokens + 0.5 * (vocabulary + 1)))
     return scored.join(rest, "row", "left").select(
         *keep,
