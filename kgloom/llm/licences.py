@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kgloom.session import run_dir
+
 #: Notices by which licences are recognised: SPDX id and text. A licence may have several.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -63,7 +65,8 @@ def _weights(passages: DataFrame, key: list[str], text: str, idf: DataFrame, rar
 def match_notices(notices: DataFrame, notice: str = "notice", least: float = 0.6, templates=TEMPLATES) -> DataFrame:
     """The best licence of each distinct notice whose cosine with a template is at least ``least``.
 
-    Ties go to the licence that comes first in the alphabet.
+    One row for each such notice: ``key`` (its SHA-256), ``licence`` and ``score``. Ties go to the
+    licence that comes first in the alphabet.
     """
     spark = notices.sparkSession
     known = _template_table(spark, templates)
@@ -72,12 +75,12 @@ def match_notices(notices: DataFrame, notice: str = "notice", least: float = 0.6
     idf = terms.groupBy("term").agg((F.log(count / (1 + F.count(F.lit(1)))) + 1).alias("idf"))
     rare = spark.range(1).select(F.log(count) + 1).first()[0]
     ours = _weights(known, ["template", "licence"], "text", idf, rare).withColumnRenamed("weight", "expected")
-    distinct = notices.select(F.col(notice).alias("notice")).where("notice is not null").distinct()
-    theirs = _weights(distinct, ["notice"], "notice", idf, rare)
-    cosine = theirs.join(ours, "term").groupBy("notice", "template", "licence").agg(F.sum(F.col("weight") * F.col("expected")).alias("score"))
+    keyed = notices.select(_key(F.col(notice)).alias("key"), F.col(notice).alias("notice")).where("notice is not null")
+    theirs = _weights(keyed.dropDuplicates(["key"]), ["key"], "notice", idf, rare)
+    cosine = theirs.join(ours, "term").groupBy("key", "template", "licence").agg(F.sum(F.col("weight") * F.col("expected")).alias("score"))
     best = F.min(F.struct(-F.round("score", 9), "licence"))
-    found = cosine.where(F.col("score") >= least).groupBy("notice").agg(best.alias("best"))
-    return found.select("notice", F.col("best.licence").alias("licence"), (-F.col("best.col1")).alias("score"))
+    found = cosine.where(F.col("score") >= least).groupBy("key").agg(best.alias("best"))
+    return found.select("key", F.col("best.licence").alias("licence"), (-F.col("best.col1")).alias("score"))
 
 
 def _template_table(spark: SparkSession, templates: list[tuple[str, str]]) -> DataFrame:
@@ -85,10 +88,19 @@ def _template_table(spark: SparkSession, templates: list[tuple[str, str]]) -> Da
     return spark.range(1).select(F.inline(rows))
 
 
+def _key(notice: Column) -> Column:
+    return F.unhex(F.sha2(notice, 256))
+
+
 def notices(text: Column) -> Column:
-    """Lines and paragraphs of a text that speak of rights."""
-    lines, paragraphs = F.split(text, "\n"), F.split(text, r"\n[ \t]*\n")
-    return F.filter(F.array_distinct(F.transform(F.concat(lines, paragraphs), lambda p: F.trim(p))), lambda p: p.rlike(_NOTICE))
+    """Lines of a text that speak of rights, each alone and with the two lines after it."""
+    lines = F.split(text, "\n")
+    found = F.filter(
+        F.transform(lines, lambda line, i: F.struct(line.alias("line"), i.alias("i"))), lambda x: x["line"].rlike(_NOTICE)
+    )
+    alone = F.transform(found, lambda x: F.trim(x["line"]))
+    wrapped = F.transform(found, lambda x: F.trim(F.array_join(F.slice(lines, x["i"] + 1, 3), " ")))
+    return F.when(text.rlike(_NOTICE), F.array_distinct(F.concat(alone, wrapped)))
 
 
 def _directory(path: Column) -> Column:
@@ -102,13 +114,17 @@ def scan_licences(files: DataFrame, file_id: str, path: str = "path", text: str
     whose licence file it inherits from. Of several licences, in a file or in a directory's licence
     files, the one with the best score counts. A file without a path inherits nothing; one
     without any licence has null in the last three columns. Rows with the same id are one file
-    and should have the same path.
+    and should have the same path. The notices found are written under the session's checkpoint folder.
     """
     rows = files.select(F.col(file_id).alias("file_id"), F.col(path).alias("path"), notices(F.col(text).cast("string")).alias("notices"))
+    folder = run_dir(files.sparkSession, "licences")
+    rows.write.parquet(folder)
+    rows = files.sparkSession.read.parquet(folder)
     stated = rows.select("file_id", "path", F.explode("notices").alias("notice"))
     best = F.min(F.struct(-F.col("score"), "licence"))
     own = (
-        stated.join(match_notices(stated), "notice")
+        stated.select("file_id", "path", _key(F.col("notice")).alias("key"))
+        .join(match_notices(stated), "key")
         .groupBy("file_id", "path")
         .agg(best.alias("best"))
         .select("file_id", "path", F.col("best.licence").alias("licence"), (-F.col("best.col1")).alias("score"))
@@ -121,7 +137,7 @@ def scan_licences(files: DataFrame, file_id: str, path: str = "path", text: str
     # Every distinct directory once, with itself and all directories above it.
     parts = F.split("directory", "/")
     ups = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, F.lit(1), n), "/"))
-    directories = files.where(F.col(path).isNotNull()).select(_directory(F.col(path)).alias("directory")).distinct()
+    directories = rows.where("path is not null").select(_directory(F.col("path")).alias("directory")).distinct()
     nearest = (
         directories.select("directory", F.explode(F.array_distinct(ups)).alias("above"))
         .join(holders, "above")
