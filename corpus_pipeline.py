@@ -14,34 +14,38 @@ from kgloom.llm.spans import replace_spans
 from kgloom.session import run_dir
 
 
+def _held(docs: DataFrame) -> DataFrame:
+    """The id, the text and all columns in one struct, so that no column is mistaken for a result."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    judged = quality.with_ledger(docs)
-    return judged.where(quality.accepted(F.col("ledger"), "2")).select(*docs.columns)
+    judged = quality.with_ledger(_held(docs))
+    return judged.where(quality.accepted(F.col("ledger"), "2")).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id. Rows without an id stay."""
     classes = similar.similar_documents(docs)
     copies = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = contamination.find_contamination(docs, benchmark, keep=docs.columns)
+    found = contamination.find_contamination(_held(docs), benchmark, keep=["doc"])
     dirty = contamination.is_contaminated(F.col("n_words"), contamination.hit_words(F.col("hits")))
-    return found.where(~dirty).select(*docs.columns)
+    return found.where(~dirty).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each credential replaced by a placeholder and ``n_chars`` counted anew where one was."""
-    found = secrets.find_secrets(docs, keep=docs.columns)
-    has_secret = F.size("secrets") > 0
-    clean = found.withColumn("text", replace_spans(F.col("text"), F.col("secrets"), "[SECRET]"))
-    count = F.when(has_secret, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", count).select(*docs.columns)
+    found = secrets.find_secrets(_held(docs), keep=["doc"])
+    clean = replace_spans(F.col("doc.text"), F.col("secrets"), "[SECRET]")
+    doc = F.col("doc").withField("text", clean).withField("n_chars", F.length(clean).cast("bigint"))
+    return found.select(F.when(F.size("secrets") > 0, doc).otherwise(F.col("doc")).alias("doc")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

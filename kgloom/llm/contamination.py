@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kgloom.llm.words import ALPHANUMERIC, chunks, find_words, map_text, runs
+from kgloom.session import run_dir
 
 _HITS = "array<struct<item:string,word:int,words:int,start:int,end:int>>"
 _FILTER_BITS = 20
@@ -88,7 +89,8 @@ def find_contamination(
     either case and non-ASCII characters. A null or empty text has no words and
     no hits; so has every document if the benchmark is empty. An item without
     an id still hits, with a null id. Repeated rows are each judged alone.
-    ``block_bytes`` bounds the benchmark text behind one broadcast.
+    ``block_bytes`` bounds the benchmark text behind one broadcast. No column to
+    keep may have the name of a result.
     """
     sc = docs.sparkSession.sparkContext
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("string").alias("text"))
@@ -102,6 +104,10 @@ def find_contamination(
         again = ["_text"] if i < blocks - 1 else []
         found = map_text(out, "_text", [*keep, *again, "hits"], f"n_words bigint, found {_HITS}", _Scan(shared))
         out = found.select(*keep, *again, "n_words", F.concat("hits", "found").alias("hits"))
+        if again and i % 32 == 31:  # keeps the plan short for a very large benchmark
+            path = run_dir(docs.sparkSession, "contamination")
+            out.write.parquet(path)
+            out = docs.sparkSession.read.parquet(path)
     return out
 
 

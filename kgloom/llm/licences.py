@@ -104,7 +104,7 @@ def notices(text: Column) -> Column:
 
 
 def _directory(path: Column) -> Column:
-    return F.when(F.instr(path, "/") > 0, F.regexp_replace(path, "/[^/]*$", "")).otherwise("")
+    return F.when(path.contains("/"), F.regexp_replace(path, "/[^/]*$", "")).when(path.isNotNull(), "")
 
 
 def scan_licences(files: DataFrame, file_id: str, path: str = "path", text: str = "text") -> DataFrame:

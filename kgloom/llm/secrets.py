@@ -216,7 +216,7 @@ def find_secrets(docs: DataFrame, keep: list[str], text: str = "text", formats:
 
     Spans of the fixed patterns may overlap spans of another kind. Spans of kind
     ``format`` come from the learned formats and touch no others. A null or empty text has none.
-    Without ``formats``, they are learned from the documents themselves.
+    Without ``formats``, they are learned from the documents themselves. Repeated rows are scanned each.
     """
     formats = formats or learn_formats(docs, text)
     shared = docs.sparkSession.sparkContext.broadcast(formats)

@@ -93,10 +93,10 @@ def size_boundary(histogram: dict[int, int], percent: int) -> int:
     p = _prefix(size, percent)
     subsets = np.concatenate(([0], np.cumsum(sets * (p + 1) * p / 2)))
     listed = np.concatenate(([0], np.cumsum(sets * size * 3 * _LISTED / (1 << 48))))
-    below = np.searchsorted(size, size * percent / 100, "right")
-    costs = subsets[1:] + listed[-1] - listed[below]
-    best = int(np.argmin(costs))
-    return int(size[best]) if costs[best] < listed[-1] else 0
+    boundaries = np.arange(2 * size[-1])
+    below = np.searchsorted(size, boundaries * percent / 100, "right")
+    costs = subsets[np.searchsorted(size, boundaries, "right")] + listed[-1] - listed[below]
+    return int(np.argmin(costs))
 
 
 def _pack(owner: np.ndarray, bucket: np.ndarray, sets: np.ndarray, keys: np.ndarray, lengths=None) -> pa.RecordBatch:
