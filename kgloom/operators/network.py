@@ -8,6 +8,8 @@ recomputes at most one round and plans stay small.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ class _Rounds:
             fs.delete(jpath, True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest member id of the component of every end, and the component size.
 
     Alternating large-star / small-star rounds (Kiveris et al., 2014) turn
@@ -122,13 +124,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     # Links run from the larger id to the smaller, as the rounds leave them.
     links = undirected_links(edges).select(F.col("b").alias("u"), F.col("a").alias("v"))
     links = keep(links)
-    for _ in range(max_rounds):
-        if _is_star_forest(links):
-            break
+    while not _is_star_forest(links):
         previous, links = links, keep(_small_star(_large_star(links)))
         keep.remove(previous)
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # After convergence each edge (u, v) has v the smallest id of u's component.
     parents = links.groupBy("u").agg(F.min("v").alias("component"))
     labelled = vertices.join(parents, vertices["v"] == parents["u"], "left").select(
@@ -178,7 +176,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def ancestors(edges: DataFrame, max_depth: int = 10000, compact_every: int = 32) -> DataFrame:
+def ancestors(edges: DataFrame, compact_every: int = 32) -> DataFrame:
     """Every (node, ancestor) reachable by following edges src -> dst, with the fewest hops.
 
     Breadth-first: each round extends only the pairs found in the previous
@@ -195,7 +193,7 @@ def ancestors(edges: DataFrame, max_depth: int = 10000, compact_every: int = 32)
     step = keep(step)
     frontier = keep(step.select(F.col("mid").alias("disorder_id"), "ancestor_id", F.lit(1).alias("depth")))
     rounds = [frontier]
-    for depth in range(2, max_depth + 1):
+    for depth in itertools.count(2):
         seen = union_all([r.select("disorder_id", "ancestor_id") for r in rounds])
         nxt = (
             frontier.select("disorder_id", F.col("ancestor_id").alias("mid"))
@@ -222,4 +220,3 @@ def ancestors(edges: DataFrame, max_depth: int = 10000, compact_every: int = 32)
                     keep.remove(r)
             rounds = [compacted]
         frontier = nxt
-    raise RuntimeError(f"ancestor walk did not finish in {max_depth} rounds")

@@ -119,7 +119,7 @@ def incoming_publications(nodes: DataFrame, edges: DataFrame, seeds: DataFrame)
 def undirected_neighbours(nodes: DataFrame, edges: DataFrame, label: str, other_label: str, a: str, b: str) -> DataFrame:
     """Edges of ``label`` read both ways, as (a, b) with b carrying ``other_label``."""
     forward = hop(edges, label, a, b)
-    backward = hop(edges, label, b, a).select(a, b)
+    backward = hop(edges, label, b, a).select(a, b).where(F.col(a) != F.col(b))  # a self-loop is one link
     both = forward.unionByName(backward)
     return both.join(with_label(nodes, other_label).withColumnRenamed("id", b), b, "left_semi")
 

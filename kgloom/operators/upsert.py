@@ -39,15 +39,15 @@ def merge_nodes(target: DataFrame | None, fresh: DataFrame) -> DataFrame:
     )
 
 
-def latest_version(spark: SparkSession, table: str) -> int:
-    """Highest ``version=N`` folder under ``table``; 0 when there is none."""
+def latest_version(spark: SparkSession, table: str, finished: bool = True) -> int:
+    """Highest ``version=N`` folder under ``table``, of those whose write ``finished`` or of all; 0 when there is none."""
     fs, path = hadoop_fs(spark, table)
     if not fs.exists(path):
         return 0
     best = 0
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        if name.startswith("version=") and (not finished or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             try:
                 best = max(best, int(name.split("=", 1)[1]))
             except ValueError:
@@ -65,7 +65,7 @@ def read_version(spark: SparkSession, table: str, version: int | None = None) ->
 def write_version(df: DataFrame, table: str) -> int:
     """Write ``df`` as the next version of the table; returns its number."""
     spark = df.sparkSession
-    version = latest_version(spark, table) + 1
+    version = latest_version(spark, table, finished=False) + 1
     df.write.mode("errorifexists").parquet(f"{table}/version={version}")
     return version
 

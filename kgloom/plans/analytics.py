@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kgloom.functions.ids import normalize_id
 from kgloom.operators import network
+from kgloom.operators.records import union_all
 from kgloom.plans.inputs import GraphInputs, linked_ends
 from kgloom.presets.biomedical import SCHEMA
 
@@ -102,3 +104,81 @@ def reciprocal_similarity(spark: SparkSession, folder: str) -> DataFrame:
         F.least("blast12_evalue", "blast21_evalue").alias("best_evalue"),
         ((F.col("blast12_identity") + F.col("blast21_identity")) / 2).alias("mean_identity"),
     )
+
+
+def interaction_method_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct protein interactions per detection method and source database, null where an edge names none."""
+    g = GraphInputs(spark, folder, SCHEMA)
+    edges = linked_ends(g.edges("protein_interacts_with_protein"))
+    pairs = edges.select(
+        F.least("src", "dst").alias("a"),
+        F.greatest("src", "dst").alias("b"),
+        "databases",
+        F.explode_outer(F.filter("methods", lambda m: m != "")).alias("method"),
+    )
+    each = pairs.select("a", "b", "method", F.explode_outer(F.filter("databases", lambda d: d != "")).alias("database"))
+    return each.distinct().groupBy("method", "database").agg(F.count(F.lit(1)).alias("interactions"))
+
+
+def best_similarity_partner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each protein's most similar other protein: smallest e-value of either alignment, ties by partner id."""
+    edges = linked_ends(GraphInputs(spark, folder, SCHEMA).edges("protein_similarity_protein"))
+    scored = edges.select("src", "dst", F.least("blast12_evalue", "blast21_evalue").alias("evalue")).where(
+        (F.col("src") != F.col("dst")) & F.col("evalue").isNotNull()
+    )
+    ends = F.array(
+        F.struct(F.col("src").alias("protein_id"), F.col("dst").alias("partner_id")),
+        F.struct(F.col("dst").alias("protein_id"), F.col("src").alias("partner_id")),
+    )
+    best = scored.select("evalue", F.inline(ends)).groupBy("protein_id").agg(F.min(F.struct("evalue", "partner_id")).alias("best"))
+    return best.select("protein_id", "best.partner_id", "best.evalue")
+
+
+def drug_target_overlap(spark: SparkSession, folder: str, cell_drugs: int = 1 << 14) -> DataFrame:
+    """For each drug, how many other drugs share a target protein with it.
+
+    Drugs are numbered, and each protein gets bitmaps of the drugs that target
+    it. The union of the bitmaps of a drug's targets counts each other drug
+    once, so a protein that very many drugs target never yields their pairs.
+    """
+    edges = linked_ends(GraphInputs(spark, folder, SCHEMA).edges("drug_has_target"))
+    targets = edges.select(F.col("src").alias("drug_id"), F.col("dst").alias("protein")).distinct()
+    drugs = targets.select("drug_id").distinct()
+    cells = -(-drugs.count() // cell_drugs) or 1
+    cell = F.pmod(F.xxhash64("drug_id"), F.lit(cells))
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("drug_id"))
+    numbered = drugs.withColumn("cell", cell).select("drug_id", (F.col("cell") * (1 << 20) + place).alias("number"))
+    bitmaps = (
+        targets.join(numbered, "drug_id")
+        .groupBy("protein", F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+    )
+    shared = targets.join(bitmaps, "protein").groupBy("drug_id", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
+    return shared.groupBy("drug_id").agg((F.sum("n") - 1).alias("overlapping_drugs"))
+
+
+def disorder_descendant_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes associated with each disorder or with any of its subtypes, and whether with the disorder itself."""
+    g = GraphInputs(spark, folder, SCHEMA)
+    genes = linked_ends(g.edges("gene_associated_with_disorder")).select(F.col("dst").alias("covered"), F.col("src").alias("gene_id")).distinct()
+    above = network.ancestors(g.edges("disorder_is_subtype_of_disorder").select("src", "dst"))
+    wider = above.select(F.col("disorder_id").alias("covered"), F.col("ancestor_id").alias("disorder_id"))
+    inherited = genes.join(wider, "covered").select("disorder_id", "gene_id", F.lit(False).alias("direct"))
+    own = genes.select(F.col("covered").alias("disorder_id"), "gene_id", F.lit(True).alias("direct"))
+    return own.unionByName(inherited).groupBy("disorder_id", "gene_id").agg(F.max("direct").alias("direct"))
+
+
+def external_id_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes by the outside identifiers listed for them, and how many nodes list each identifier."""
+    g = GraphInputs(spark, folder, SCHEMA)
+    listed = [
+        g.table(t).select(
+            F.explode(F.split("domainIds", r"\|")).alias("external_id"),
+            F.lit(t).alias("class"),
+            normalize_id(F.col("primaryDomainId"), SCHEMA.registry).alias("node_id"),
+        )
+        for t in ("drug", "disorder", "gene")
+    ]
+    index = union_all(listed).where((F.col("external_id") != "") & (F.col("node_id") != "")).distinct()
+    counts = index.groupBy("external_id").agg(F.count(F.lit(1)).alias("nodes"))
+    return index.join(counts, "external_id").select("external_id", "class", "node_id", "nodes")

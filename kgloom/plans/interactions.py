@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgloom.operators import patterns, resolve
-from kgloom.session import hadoop_fs, run_dir
+from kgloom.session import run_dir
 from kgloom.sources.catalog import read_table
 
 
@@ -24,22 +24,13 @@ EVIDENCE_LABELS = [
 ]
 
 
-# Edge tables at least this large are written once by label for the many-hop patterns.
-INDEX_MIN_BYTES = 1 << 30
-
-
-def _indexed_graph(spark: SparkSession, folder: str, index_min_bytes: int = INDEX_MIN_BYTES) -> tuple[DataFrame, DataFrame]:
+def _indexed_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The graph for patterns of many hops.
 
-    Each hop filters the edges by label. When the edge files hold at least
-    ``index_min_bytes`` (a listing of file sizes, no data read), the edges are
-    first written once partitioned by label, so every hop reads only its own
-    label; smaller tables are cheaper to scan once per hop than to rewrite.
+    Each hop filters the edges by label, so the edges are first written once
+    partitioned by label and every hop reads only its own.
     """
     nodes, edges = _graph(spark, folder)
-    fs, path = hadoop_fs(spark, f"{folder.rstrip('/')}/mi_edges.parquet")
-    if fs.getContentSummary(path).getLength() < index_min_bytes:
-        return nodes, edges
     return nodes, patterns.edges_by_label(edges, run_dir(spark, "edges-by-label"), EVIDENCE_LABELS)
 
 
@@ -81,21 +72,21 @@ def interaction_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.clusters_either_way(nodes, edges, patterns.with_label(nodes, "GraphBinaryInteractionEvidence"))
 
 
-def interactor_context(spark: SparkSession, folder: str, index_min_bytes: int = INDEX_MIN_BYTES) -> DataFrame:
+def interactor_context(spark: SparkSession, folder: str) -> DataFrame:
     """Each typed interactor with its organism and source database."""
-    nodes, edges = _indexed_graph(spark, folder, index_min_bytes)
+    nodes, edges = _indexed_graph(spark, folder)
     return patterns.interactor_context(nodes, edges)
 
 
-def interaction_evidence(spark: SparkSession, folder: str, index_min_bytes: int = INDEX_MIN_BYTES) -> DataFrame:
+def interaction_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Every binary interaction flattened into twenty fields."""
-    nodes, edges = _indexed_graph(spark, folder, index_min_bytes)
+    nodes, edges = _indexed_graph(spark, folder)
     return patterns.interaction_evidence(nodes, edges)
 
 
-def interaction_summary(spark: SparkSession, folder: str, index_min_bytes: int = INDEX_MIN_BYTES) -> DataFrame:
+def interaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct interactions and interactor pairs per source database and interaction type."""
-    nodes, edges = _indexed_graph(spark, folder, index_min_bytes)
+    nodes, edges = _indexed_graph(spark, folder)
     return patterns.interaction_summary(nodes, edges)
 
 

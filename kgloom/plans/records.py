@@ -29,9 +29,9 @@ from kgloom.plans.inputs import GraphInputs, linked_ends
 from kgloom.presets.biomedical import REGISTRY, SCHEMA
 from kgloom.sources.catalog import catalog_stats, header_report, load_catalog, read_raw
 
-# Entity and relation tables present as raw files.
-RAW_NODE_TABLES = ("drug", "disorder", "gene", "protein")
-RAW_EDGE_TABLES = (
+# Classes that whole-graph jobs take unless given others; `SCHEMA` has eighteen. A missing table fails the job.
+NODE_CLASSES = ("drug", "disorder", "gene", "protein")
+EDGE_CLASSES = (
     "drug_has_target",
     "protein_encoded_by",
     "gene_associated_with_disorder",
@@ -187,10 +187,10 @@ def endpoint_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dropped_node_ids(spark: SparkSession, folder: str) -> DataFrame:
+def dropped_node_ids(spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES) -> DataFrame:
     """Node rows dropped for lack of a usable id, per table and raw id text."""
     g = _inputs(spark, folder)
-    return union_all([unidentified_nodes(g.table(t), SCHEMA.node(t), REGISTRY) for t in RAW_NODE_TABLES])
+    return union_all([unidentified_nodes(g.table(t), SCHEMA.node(t), REGISTRY) for t in node_classes])
 
 
 # -- loading -------------------------------------------------------------------
@@ -202,20 +202,22 @@ def header_names(spark: SparkSession, folder: str) -> DataFrame:
     return header_report(spark, tables)
 
 
-def catalog(spark: SparkSession, folder: str) -> DataFrame:
+def catalog(
+    spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES, edge_classes: Iterable[str] = EDGE_CLASSES
+) -> DataFrame:
     """Every entity and relation table: normalised column names and row count."""
-    return catalog_stats(load_catalog(spark, folder, RAW_NODE_TABLES + RAW_EDGE_TABLES))
+    return catalog_stats(load_catalog(spark, folder, tuple(node_classes) + edge_classes))
 
 
-def node_table_stats(spark: SparkSession, folder: str) -> DataFrame:
+def node_table_stats(spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES) -> DataFrame:
     """Column names and row count of each node table."""
-    return catalog_stats(load_catalog(spark, folder, RAW_NODE_TABLES))
+    return catalog_stats(load_catalog(spark, folder, node_classes))
 
 
-def edge_partitions(spark: SparkSession, folder: str) -> DataFrame:
+def edge_partitions(spark: SparkSession, folder: str, edge_classes: Iterable[str] = EDGE_CLASSES) -> DataFrame:
     """Rows per non-empty read partition of each relation table."""
     g = _inputs(spark, folder)
-    return quality.partition_profile({t: g.table(t) for t in RAW_EDGE_TABLES})
+    return quality.partition_profile({t: g.table(t) for t in edge_classes})
 
 
 def gene_nodes_selected(spark: SparkSession, folder: str, fields: Iterable[str] = ("displayName", "approvedSymbol", "symbols")) -> DataFrame:
@@ -232,11 +234,11 @@ def drug_present_properties(spark: SparkSession, folder: str) -> DataFrame:
 # -- provenance ----------------------------------------------------------------
 
 
-def node_class_provenance(spark: SparkSession, folder: str) -> DataFrame:
+def node_class_provenance(spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES) -> DataFrame:
     """Version, source and licence of each node class, with its node count."""
     g = _inputs(spark, folder)
     parts = []
-    for cls in RAW_NODE_TABLES:
+    for cls in node_classes:
         parts.append(
             g.nodes(cls)
             .groupBy("version", "source", "licence")
@@ -246,11 +248,11 @@ def node_class_provenance(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(parts)
 
 
-def edge_class_provenance(spark: SparkSession, folder: str) -> DataFrame:
+def edge_class_provenance(spark: SparkSession, folder: str, edge_classes: Iterable[str] = EDGE_CLASSES) -> DataFrame:
     """Source, version and licence lists of each edge class, with its edge count."""
     g = _inputs(spark, folder)
     parts = []
-    for cls in RAW_EDGE_TABLES:
+    for cls in edge_classes:
         parts.append(
             g.edges(cls)
             .groupBy("source", "version", "licence")
@@ -271,26 +273,30 @@ def provenance_check(spark: SparkSession, folder: str) -> DataFrame:
 # -- generic views and classes -------------------------------------------------
 
 
-def all_nodes(spark: SparkSession, folder: str) -> DataFrame:
+def all_nodes(spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES) -> DataFrame:
     """All node classes in one generic view with a property map."""
-    return _inputs(spark, folder).all_nodes(RAW_NODE_TABLES)
+    return _inputs(spark, folder).all_nodes(node_classes)
 
 
-def all_edges(spark: SparkSession, folder: str) -> DataFrame:
+def all_edges(spark: SparkSession, folder: str, edge_classes: Iterable[str] = EDGE_CLASSES) -> DataFrame:
     """All edge classes in one generic view with a property map."""
-    return _inputs(spark, folder).all_edges(RAW_EDGE_TABLES)
+    return _inputs(spark, folder).all_edges(edge_classes)
 
 
-def class_mapping(spark: SparkSession, folder: str) -> DataFrame:
+def class_mapping(
+    spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES, edge_classes: Iterable[str] = EDGE_CLASSES
+) -> DataFrame:
     """Records per input label with the schema class it maps to."""
     g = _inputs(spark, folder)
-    return map_classes(spark, SCHEMA, g.all_nodes(RAW_NODE_TABLES), g.all_edges(RAW_EDGE_TABLES))
+    return map_classes(spark, SCHEMA, g.all_nodes(node_classes), g.all_edges(edge_classes))
 
 
-def class_selection(spark: SparkSession, folder: str) -> DataFrame:
+def class_selection(
+    spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES, edge_classes: Iterable[str] = EDGE_CLASSES
+) -> DataFrame:
     """Records each schema class selects through the ``is_a`` hierarchy, subclasses included."""
     g = _inputs(spark, folder)
-    return class_members(spark, SCHEMA, g.all_nodes(RAW_NODE_TABLES), g.all_edges(RAW_EDGE_TABLES))
+    return class_members(spark, SCHEMA, g.all_nodes(node_classes), g.all_edges(edge_classes))
 
 
 def unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,11 +316,11 @@ def schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
 # -- dedupe and reports --------------------------------------------------------
 
 
-def deduped_nodes(spark: SparkSession, folder: str) -> DataFrame:
+def deduped_nodes(spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES) -> DataFrame:
     """One node per (class, id), the survivor's properties as a text map."""
     g = _inputs(spark, folder)
     parts = []
-    for cls in RAW_NODE_TABLES:
+    for cls in node_classes:
         df = g.deduped_nodes(cls)
         parts.append(
             df.select(
@@ -324,11 +330,11 @@ def deduped_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(parts)
 
 
-def deduped_edges(spark: SparkSession, folder: str) -> DataFrame:
+def deduped_edges(spark: SparkSession, folder: str, edge_classes: Iterable[str] = EDGE_CLASSES) -> DataFrame:
     """One edge per (class, label, src, dst), with the survivor's properties and the rows merged."""
     g = _inputs(spark, folder)
     parts = []
-    for cls in RAW_EDGE_TABLES:
+    for cls in edge_classes:
         df = g.deduped_edges(cls)
         parts.append(
             df.select(
@@ -343,32 +349,38 @@ def deduped_edges(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(parts)
 
 
-def duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def duplicates(
+    spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES, edge_classes: Iterable[str] = EDGE_CLASSES
+) -> DataFrame:
     """Repeated node ids and edge keys per class, and whether their rows are identical."""
     g = _inputs(spark, folder)
-    nodes = {c: g.nodes(c) for c in RAW_NODE_TABLES}
-    edges = {c: g.edges(c) for c in RAW_EDGE_TABLES}
+    nodes = {c: g.nodes(c) for c in node_classes}
+    edges = {c: g.edges(c) for c in edge_classes}
     return quality.duplicate_report(nodes, edges)
 
 
-def dangling_edges(spark: SparkSession, folder: str) -> DataFrame:
+def dangling_edges(
+    spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES, edge_classes: Iterable[str] = EDGE_CLASSES
+) -> DataFrame:
     """Per edge class and end: null ends and ends naming no node."""
     g = _inputs(spark, folder)
-    edges = {c: g.edges(c) for c in RAW_EDGE_TABLES}
-    return quality.dangling_edge_report(edges, g.node_ids(RAW_NODE_TABLES))
+    edges = {c: g.edges(c) for c in edge_classes}
+    return quality.dangling_edge_report(edges, g.node_ids(node_classes))
 
 
-def id_quality(spark: SparkSession, folder: str) -> DataFrame:
+def id_quality(
+    spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES, edge_classes: Iterable[str] = EDGE_CLASSES
+) -> DataFrame:
     """Raw identifier problems per table, column and status."""
     g = _inputs(spark, folder)
-    tables = {t: g.table(t) for t in RAW_NODE_TABLES + RAW_EDGE_TABLES}
+    tables = {t: g.table(t) for t in tuple(node_classes) + edge_classes}
     return quality.id_quality_report(tables, REGISTRY, ID_COLUMNS)
 
 
-def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+def table_preview(spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES) -> DataFrame:
     """The first row of each node table, one row per column, values cut to 50 characters."""
     g = _inputs(spark, folder)
-    return quality.preview_first_rows({t: g.table(t) for t in RAW_NODE_TABLES}, "primaryDomainId")
+    return quality.preview_first_rows({t: g.table(t) for t in node_classes}, "primaryDomainId")
 
 
 def approximate_key_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,7 +391,7 @@ def approximate_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.approx_key_stats(nodes, edges, rsd=0.01)
 
 
-def licences_by_class(spark: SparkSession, folder: str) -> DataFrame:
+def licences_by_class(spark: SparkSession, folder: str, edge_classes: Iterable[str] = EDGE_CLASSES) -> DataFrame:
     """Deduplicated edges per class and licence, flagging restricted licences."""
     g = _inputs(spark, folder)
-    return quality.licence_audit({c: g.deduped_edges(c) for c in RAW_EDGE_TABLES})
+    return quality.licence_audit({c: g.deduped_edges(c) for c in edge_classes})

@@ -11,6 +11,7 @@ a processing-time trigger to keep up with new files.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,8 +122,10 @@ def _latest_compaction(spark: SparkSession, table: str) -> tuple[int, str] | Non
     return best
 
 
-def _reduced_rows(spark: SparkSession, table: str) -> tuple[DataFrame | None, int]:
-    """Per-key rows of every batch not yet compacted, unioned with the newest compaction.
+def _reduced_rows(spark: SparkSession, table: str, unbroken: bool = False) -> tuple[DataFrame | None, int]:
+    """Per-key rows of every finished batch not yet compacted, unioned with the newest compaction.
+
+    With ``unbroken``, only batches before the first one that is unfinished or missing.
 
     Returns the rows (None when there are none) and the last batch number they cover (-1 for none).
     """
@@ -137,8 +140,13 @@ def _reduced_rows(spark: SparkSession, table: str) -> tuple[DataFrame | None, in
     if fs.exists(path):
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("attempt=") and _batch_number(name) > upto:
+            finished = name.startswith("attempt=") and fs.exists(status.getPath().suffix("/_SUCCESS"))
+            if finished and _batch_number(name) > upto:
                 attempts.append((_batch_number(name), status.getPath().toString()))
+    if unbroken:
+        numbers = {n for n, _ in attempts}
+        end = next(n for n in itertools.count(upto + 1) if n not in numbers)
+        attempts = [a for a in attempts if a[0] < end]
     if attempts:
         parts.append(spark.read.schema(schema).parquet(*[folder for _, folder in attempts]))
         upto = max(upto, max(n for n, _ in attempts))
@@ -151,13 +159,15 @@ def _reduced_rows(spark: SparkSession, table: str) -> tuple[DataFrame | None, in
 
 
 def compact_interaction_edges(spark: SparkSession, table: str) -> int:
-    """Fold every batch written so far into one new compaction folder; returns the last batch it covers.
+    """Fold the batches finished so far into one new compaction folder; returns the last batch it covers.
+
+    A batch that is still being written, and any after it, are left for a later compaction.
 
     Readers then scan the newest compaction plus the batches after it.
     Nothing is deleted: older batches and compactions stay, ignored by
     readers, so a running stream and a reader are never disturbed.
     """
-    rows, upto = _reduced_rows(spark, table)
+    rows, upto = _reduced_rows(spark, table, unbroken=True)
     if rows is not None:
         rows.write.mode("errorifexists").parquet(f"{table}/{COMPACTED}/upto={upto}-{uuid.uuid4().hex}")
     return upto
@@ -195,11 +205,8 @@ def start_interactor_resolution(
     return writer.start(table)
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an ``availableNow`` query to finish; raise its error if it failed."""
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_seconds} s")
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes; raise its error if it failed."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

@@ -80,7 +80,14 @@ def test_many_hop_patterns_give_equal_rows_over_label_partitioned_edges(spark):
     from kgloom.plans import interactions
 
     folder = data_dir("odd")
+    graph = [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("mi_nodes", "mi_edges")]
     for job in (interactions.interaction_evidence, interactions.interaction_summary, interactions.interactor_context):
-        direct = job(spark, folder)
-        indexed = job(spark, folder, index_min_bytes=0)
+        direct = getattr(patterns, job.__name__)(*graph)
+        indexed = job(spark, folder)
         assert indexed.exceptAll(direct).count() == 0 and direct.exceptAll(indexed).count() == 0, job.__name__
+
+
+def test_a_self_loop_is_one_link(spark):
+    nodes = spark.createDataFrame([("n", ["GraphClusteredInteraction"], 0.5)], "id string, labels array<string>, miscore double")
+    edges = spark.createDataFrame([("n", "n", "interactions")], "src string, dst string, label string")
+    assert [tuple(r) for r in patterns.clusters_either_way(nodes, edges, nodes).collect()] == [("n", "n", 0.5)]

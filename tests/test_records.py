@@ -155,7 +155,7 @@ def test_approximate_key_counts_stay_within_five_percent(spark):
             df, key = records.class_nodes(spark, folder, r["class"]), ["id"]
         else:
             df, key = records.class_edges(spark, folder, r["class"]), ["label", "src", "dst"]
-        exact = df.select(*key).distinct().count()
+        exact = df.select(*key).dropna().distinct().count()  # a key with a null part is no key
         assert r["rows"] == df.count()
         assert abs(r["approx_distinct"] - exact) <= 0.05 * exact, (r["class"], r["approx_distinct"], exact)
 
@@ -184,3 +184,40 @@ def test_nodes_from_typed_csv_headers_equal_nodes_from_parquet(spark, scratch):
     from_frame = GraphInputs(spark, None, SCHEMA, overrides={"protein": plain.drop("label")}).nodes("protein")
     assert from_csv.columns == from_frame.columns
     assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(map(tuple, from_frame.collect()), key=repr)
+
+
+def test_a_record_with_two_provenance_faults_is_listed_once(spark):
+    from kgloom.operators.quality import provenance_violations
+
+    kind = "src string, dst string, source array<string>, version array<string>, licence array<string>"
+    rows = [("a", "b", [], ["1"], ["x"]), ("c", "d", ["s"], ["1", "2"], ["x"]), ("e", "f", ["s"], ["1"], ["x"])]
+    got = provenance_violations({}, {"t": spark.createDataFrame(rows, kind)}).collect()
+    assert sorted((r["key"], r["problem"]) for r in got) == [("a|b", "missing"), ("c|d", "misaligned")]
+
+
+def test_an_unfinished_version_is_passed_over(spark, scratch):
+    from kgloom.operators.upsert import latest_version, upsert_nodes
+
+    fresh = spark.createDataFrame([("a", "Drug", {"x": "1"})], "id string, label string, properties map<string,string>")
+    upsert_nodes(spark, scratch, fresh)
+    os.mkdir(f"{scratch}/version=2")  # as a merge leaves it that fails at once
+    again = upsert_nodes(spark, scratch, fresh)
+    assert [r["changed"] for r in again.collect()] == [False]
+    assert latest_version(spark, scratch) == 3
+
+
+def test_best_similarity_partner_is_the_smallest_evalue_either_way(spark, scratch):
+    from kgloom.plans.analytics import best_similarity_partner
+    from kgloom.presets.biomedical import SCHEMA
+
+    columns = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/protein_similarity_protein.parquet").columns
+    assert SCHEMA.edge("protein_similarity_protein")
+    pairs = [("a", "b", "1e-5", None), ("c", "a", "0.5", "1e-9"), ("a", "a", "0", "0"), ("b", "c", None, None), ("d", None, "0", "0"), ("e", "b", "1e-5", "1")]
+    rows = [
+        {"memberOne": f"uniprot.{a}", "memberTwo": b and f"uniprot.{b}", "blast12_evalue": x, "blast21_evalue": y}
+        for a, b, x, y in pairs
+    ]
+    table = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], ", ".join(f"`{c}` string" for c in columns))
+    table.write.parquet(f"{scratch}/protein_similarity_protein.parquet")
+    got = {r["protein_id"][8:]: (r["partner_id"][8:], r["evalue"]) for r in best_similarity_partner(spark, scratch).collect()}
+    assert got == {"a": ("c", 1e-9), "b": ("a", 1e-5), "c": ("a", 1e-9), "e": ("b", 1e-5)}

@@ -105,3 +105,19 @@ def test_compaction_keeps_the_edge_table_equal(spark, scratch):
     assert compact_interaction_edges(spark, table) == 1
     again = sorted((tuple(r) for r in interaction_edge_table(spark, table).collect()), key=repr)
     assert again == got
+
+
+def test_compaction_leaves_out_batches_after_an_unfinished_one(spark, scratch):
+    from kgloom.streaming.jobs import compact_interaction_edges
+
+    source = os.path.join(scratch, "in")
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    for i, rows in enumerate((BATCH_ONE, BATCH_TWO)):
+        _write(spark, rows, source, f"part{i}")
+        run_to_end(start_interaction_edges(spark, f"{source}/*", table, ckpt))
+    second = next(d for d in os.listdir(table) if d.startswith("attempt=1-"))
+    os.rename(f"{table}/{second}/_SUCCESS", f"{table}/{second}/_later")  # as if still being written
+    assert compact_interaction_edges(spark, table) == 0
+    os.rename(f"{table}/{second}/_later", f"{table}/{second}/_SUCCESS")
+    got = sorted((tuple(r) for r in interaction_edge_table(spark, table).collect()), key=repr)
+    assert got == _batch_expected(spark, BATCH_ONE + BATCH_TWO)
