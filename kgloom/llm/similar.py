@@ -44,7 +44,7 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray
 
     A text of fewer than ``length`` words has one shingle of all its words, one without words has none.
     """
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, 1 << 18):
         words = find_words(chunk, SPACED)
         count = np.bincount(words.row, minlength=chunk.rows)
         first, key = runs(words, length)
@@ -139,6 +139,10 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 def _search_keys(length: int, percent: int, boundary: int, buckets: int):
     """Texts to packed search keys: subset keys of small sets, listed shingles of large ones."""
 
+    def packed(owner: list[np.ndarray], found: list[np.ndarray], sets: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.concatenate(found)
+        return _pack(np.concatenate(owner), _bucket(keys, buckets), np.concatenate(sets), keys)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets, owner, found = [], [], []
@@ -169,9 +173,11 @@ def _search_keys(length: int, percent: int, boundary: int, buckets: int):
                     owner.append(np.repeat(rows, len(a)) + at + len(ids))
                     found.append((mix(head[:, a] * np.uint64(3) + mix(head[:, b])) >> np.uint64(16)).ravel())
                 at += 2 * len(ids)
+                if sum(map(len, found)) > 1 << 19:
+                    yield packed(owner, found, sets)
+                    sets, owner, found, at = [], [], [], 0
             if found:
-                keys = np.concatenate(found)
-                yield _pack(np.concatenate(owner), _bucket(keys, buckets), np.concatenate(sets), keys)
+                yield packed(owner, found, sets)
 
     return run
 
@@ -277,7 +283,7 @@ def _packed_groups(df: DataFrame, fn, schema: str) -> DataFrame:
 
 
 def similar_documents(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80, bucket_keys: int = 2 << 20
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 5, percent: int = 80, bucket_keys: int = 1 << 19
 ) -> DataFrame:
     """One row for each document: ``doc_id``, ``n_shingles``, ``n_links`` and ``component_id``.
 
