@@ -7,7 +7,8 @@ so the same operators build any graph whose classes are described this way.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 # Property types understood by the builders.
 STR = "str"
@@ -107,8 +108,30 @@ class GraphSchema:
                 return spec
         raise KeyError(f"no edge class {name!r}")
 
+    def with_fields(
+        self, node_fields: Iterable[str] | None = None, edge_fields: Iterable[str] | None = None
+    ) -> GraphSchema:
+        """The same graph with only the chosen properties; None keeps all.
+
+        A class that declares none of them keeps its id or ends and its provenance.
+        An empty choice and a field that no class declares are errors.
+        """
+        return replace(
+            self, nodes=_chosen(self.nodes, node_fields, "node"), edges=_chosen(self.edges, edge_fields, "edge")
+        )
+
     def label_classes(self) -> list[tuple[str, str, str]]:
         """(kind, input label, schema class) for every class."""
         out = [("node", n.input_label, n.schema_class) for n in self.nodes]
         out += [("edge", e.input_label, e.schema_class) for e in self.edges]
         return out
+
+
+def _chosen(specs: tuple, fields: Iterable[str] | None, kind: str) -> tuple:
+    if fields is None:
+        return specs
+    chosen = set(fields)
+    unknown = chosen - {p.name for s in specs for p in s.properties}
+    if not chosen or unknown:
+        raise ValueError(f"no {kind} class declares {sorted(unknown)}" if unknown else f"no {kind} fields chosen")
+    return tuple(replace(s, properties=tuple(p for p in s.properties if p.name in chosen)) for s in specs)
