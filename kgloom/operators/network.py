@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kgloom.operators.records import union_all
@@ -220,3 +220,53 @@ def ancestors(edges: DataFrame, compact_every: int = 32) -> DataFrame:
                     keep.remove(r)
             rounds = [compacted]
         frontier = nxt
+
+
+def walk_scores(links: DataFrame, seeds: DataFrame, targets: Column, restart: float = 0.15, error: float = 1e-4) -> DataFrame:
+    """``node`` and ``score``: the long-run share of steps that a random walk with restarts spends there.
+
+    The walker follows a random undirected link (distinct ``a``, ``b``) of its
+    node, or with probability ``restart`` jumps to a random one of the distinct
+    ``seeds`` (``node``, each with a link). A node that no seed reaches scores 0. The
+    scores of nodes that meet the condition ``targets`` are right to the relative ``error``.
+
+    Scores are solved for as shares by link, ``y``: each is the mean of its
+    neighbours' damped, plus its restarts. That step shrinks the largest error by
+    ``1 - restart``, so the largest residual bounds what is still missing. Chebyshev
+    weights on the last two rounds make do with about a quarter of the rounds.
+    """
+    keep = _Rounds(links.sparkSession, "walk")
+    both = keep(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    count = seeds.count()
+    degree = both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
+    jump = F.when(F.col("seed"), restart / max(count, 1) / F.col("degree")).otherwise(0.0)
+    known = degree.join(seeds.select("node", F.lit(True).alias("seed")), "node", "left")
+    state = keep(known.select("node", "degree", jump.alias("jump"), F.lit(0.0).alias("y"), F.lit(0.0).alias("before")))
+    damping, weight = 1 - restart, 1.0
+    while True:
+        sums = (
+            both.join(state.select(F.col("node").alias("a"), "y"), "a")
+            .groupBy(F.col("b").alias("node"))
+            .agg(F.sum("y").alias("around"))
+        )
+        step = damping * F.col("around") / F.col("degree") + F.col("jump")
+        moved = weight * (step - F.col("before")) + F.col("before")
+        residual = F.abs(step - F.col("y"))
+        last = state
+        state = keep(
+            last.join(sums, "node").select(
+                "node", "degree", "jump", moved.alias("y"), F.col("y").alias("before"), residual.alias("residual")
+            )
+        )
+        keep.remove(last)
+        # Judged is the round before this one, whose residual is known now.
+        old = F.col("before")
+        judged = state.agg(
+            F.max("residual").alias("missing"),
+            F.min(F.when(targets & (old != 0), old)).alias("least"),
+            F.max((old == 0) & (F.col("residual") > 0)).alias("spreading"),
+        ).first()
+        least = judged["least"] if judged["least"] is not None else float("inf")
+        if not judged["spreading"] and (judged["missing"] or 0.0) / restart <= error * least:
+            return state.select("node", (old * F.col("degree")).alias("score"))
+        weight = 1 / (1 - damping**2 / 2) if weight == 1.0 else 1 / (1 - damping**2 * weight / 4)
