@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,21 +27,43 @@ def nulls_last_key(columns: Sequence[str]) -> list[Column]:
     return fields
 
 
-def key_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], with_last: bool = False) -> DataFrame:
-    """One row per key (null parts group together): ``_first``, the row first in
-    ``order`` (ascending, nulls last) as a struct, ``_rows``, the rows sharing the
-    key, and with ``with_last`` also ``_last``, the row last in that order.
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row's columns. Equal rows have equal digests, and others by a chance of 1 in 2^64."""
+    fields = []
+    for c in columns:
+        value = F.col(f"`{c}`")
+        fields += [value.isNull(), F.to_json(value) if isinstance(df.schema[c].dataType, T.ArrayType) else value]
+    return F.xxhash64(*fields)
+
+
+def _compared() -> list[Column]:
+    return [F.count(F.lit(1)).alias("_rows"), F.min("_digest").alias("_low"), F.max("_digest").alias("_high")]
+
+
+def key_digests(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key (null parts group together): ``_rows``, the rows sharing it, and ``_same``, whether all are equal.
+
+    Only keys and digests cross the network, reduced in each task beforehand.
+    """
+    rows = df.select(*[F.col(f"`{k}`") for k in keys], row_digest(df, order).alias("_digest"))
+    groups = rows.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(*_compared())
+    return groups.select(*[F.col(f"`{k}`") for k in keys], "_rows", (F.col("_low") == F.col("_high")).alias("_same"))
+
+
+def key_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key (null parts group together): ``_first``, the row first in ``order``
+    (ascending, nulls last) as a struct, and ``_rows`` and ``_same`` as in ``key_digests``.
 
     Rows are variable-length, so Spark aggregates them by sorting, but still
     partially: each task reduces its own rows of a key before the shuffle.
     The duplicate report and the deduplicated records can both be read off
-    one such grouping.
+    one such grouping; what a reader leaves out is not computed.
     """
-    row = F.struct(*nulls_last_key(order))
-    aggs = [F.min(row).alias("_first"), F.count(F.lit(1)).alias("_rows")]
-    if with_last:
-        aggs.append(F.max(row).alias("_last"))
-    return df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(*aggs)
+    row = F.struct(*nulls_last_key(order)).alias("_row")
+    rows = df.select(*[F.col(f"`{k}`") for k in keys], row, row_digest(df, order).alias("_digest"))
+    groups = rows.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min("_row").alias("_first"), *_compared())
+    same = (F.col("_low") == F.col("_high")).alias("_same")
+    return groups.select(*[F.col(f"`{k}`") for k in keys], "_first", "_rows", same)
 
 
 def survivors(groups: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -83,10 +104,25 @@ def dedupe_edge_records(edges: DataFrame, spec: EdgeSpec) -> DataFrame:
     return out.select(*edges.columns, "merged")
 
 
-@F.pandas_udf(T.StringType())
-def shortest_double_text(values: pd.Series) -> pd.Series:
-    """Shortest text that reads back as the same double (``0.5``, ``1e-200``)."""
-    return values.map(lambda v: None if pd.isna(v) else repr(float(v)))
+def shortest_double_text(value: Column) -> Column:
+    """Shortest text that reads back as the same double (``0.5``, ``1e-200``); null for NaN and null.
+
+    That is the text of 15, 16 or 17 digits that first reads back equal, without
+    trailing zeros. From 1e-4 up to 1e16 it is written without an exponent.
+    """
+    longest = F.format_string("%.16e", value)
+    # Rounding to 16 digits may miss the one that reads back; cutting the last digit off then finds it.
+    tries = [F.format_string("%.14e", value), F.format_string("%.15e", value), F.regexp_replace(longest, r"\de", "e")]
+    exact = F.coalesce(*[F.when(t.try_cast("double") == value, t) for t in tries], longest)
+    size = F.abs(value)
+    plain = F.regexp_replace(exact.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
+    return (
+        F.when(value.isNull() | F.isnan(value), F.lit(None))
+        .when(size == float("inf"), F.when(value > 0, "inf").otherwise("-inf"))
+        .when(value == 0, F.when(value.cast("string").startswith("-"), "-0.0").otherwise("0.0"))
+        .when((size >= 1e-4) & (size < 1e16), plain)
+        .otherwise(F.regexp_replace(exact, r"\.?0*e", "e"))
+    )
 
 
 def record_text_map(df: DataFrame, spec: NodeSpec | EdgeSpec, provenance: Sequence[str]) -> Column:

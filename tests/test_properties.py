@@ -1,9 +1,12 @@
-"""Properties of dedupe and the duplicate report on generated edge rows."""
+"""Properties of dedupe, the duplicate report and number texts on generated rows."""
+
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from kgloom.operators.dedupe import dedupe_edge_records
+from kgloom.operators.dedupe import dedupe_edge_records, shortest_double_text
 from kgloom.operators.quality import edge_repeats
 from kgloom.plans.inputs import GraphInputs
 from kgloom.presets.biomedical import SCHEMA
@@ -35,3 +38,12 @@ def test_dedupe_ignores_partitioning_and_accounts_for_every_row(spark, raw_rows)
     assert merged == len(raw_rows)
     # Report keys can merge several dedupe keys (a null and an empty part both write as empty).
     assert kept + rejected + repeats >= len(raw_rows)
+
+
+def test_doubles_become_their_shortest_text(spark):
+    rng = random.Random(5)
+    values = [0.0, -0.0, 0.5, 1e-200, -1.5e300, 1e16, 9999999999999998.0, 1e-4, 9.999e-5, 123.0, 2e-3, float("inf")]
+    values += [rng.random() for _ in range(2000)] + [rng.uniform(1, 10) * 10 ** rng.randint(-300, 15) for _ in range(2000)]
+    df = spark.createDataFrame([(v, repr(v)) for v in values] + [(None, None), (float("nan"), None)], "v double, text string")
+    wrong = df.select("text", shortest_double_text(F.col("v")).alias("got")).where(~F.col("got").eqNullSafe(F.col("text")))
+    assert wrong.collect() == []
