@@ -115,8 +115,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph into stars centred on each component's smallest id in
     O(log^2 n) rounds. Each round is joins and ``min`` aggregations; nothing
     gathers a neighbourhood into one place, so a hub with millions of links
-    costs only its partial aggregates. The loop stops as soon as the links
-    form stars, checked by one aggregation per round.
+    costs only its partial aggregates. Minima are written before they are joined:
+    Spark can split a hot key only in a join whose sides both come straight from
+    a table, and in late rounds one centre holds nearly every link. The loop
+    stops as soon as the links form stars, checked by one aggregation per round.
     """
     keep = _Rounds(edges.sparkSession, "components")
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
@@ -125,14 +127,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = undirected_links(edges).select(F.col("b").alias("u"), F.col("a").alias("v"))
     links = keep(links)
     while not _is_star_forest(links):
-        previous, links = links, keep(_small_star(_large_star(links)))
-        keep.remove(previous)
+        links = _small_star(_large_star(links, keep), keep)
     # After convergence each edge (u, v) has v the smallest id of u's component.
     parents = links.groupBy("u").agg(F.min("v").alias("component"))
     labelled = vertices.join(parents, vertices["v"] == parents["u"], "left").select(
         F.col("v").alias("protein_id"), F.coalesce(F.col("component"), F.col("v")).alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labelled = keep(labelled)
+    sizes = keep(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return labelled.join(sizes, "component").select("protein_id", "component", "size")
 
 
@@ -152,28 +154,24 @@ def _is_star_forest(links: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest of u and its neighbours."""
-    sym = _both_ways(links)
-    m = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = sym.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    sym = _both_ways(links)
-    smaller = sym.where(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    moved = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = m.select("u", F.col("m").alias("v"))
-    out = moved.unionByName(centre).where(F.col("u") != F.col("v"))
-    out = out.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    return out.distinct()
+def _large_star(links: DataFrame, keep: _Rounds) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest of the node and its neighbours. Uses up ``links``."""
+    ends = F.array(F.struct(F.col("u").alias("n"), F.col("v").alias("least")), F.struct(F.col("v").alias("n"), F.col("v").alias("least")))
+    least = keep(links.select(F.inline(ends)).groupBy("n").agg(F.min("least").alias("least")))
+    out = keep(links.join(least, links["v"] == least["n"]).select("u", F.col("least").alias("v")).distinct())
+    keep.remove(links)
+    keep.remove(least)
+    return out
+
+
+def _small_star(links: DataFrame, keep: _Rounds) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them. Uses up ``links``."""
+    least = keep(links.groupBy("u").agg(F.min("v").alias("least")))
+    moved = links.join(least, "u").where(F.col("v") != F.col("least")).select(F.col("v").alias("u"), F.col("least").alias("v"))
+    out = keep(moved.unionByName(least.select("u", F.col("least").alias("v"))).distinct())
+    keep.remove(links)
+    keep.remove(least)
+    return out
 
 
 def ancestors(edges: DataFrame, compact_every: int = 32) -> DataFrame:
