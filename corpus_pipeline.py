@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kgloom.llm import contamination, packing, quality, secrets, similar
+from kgloom.llm.jobs import learned_insults
 from kgloom.llm.spans import replace_spans
 from kgloom.session import run_dir
 
@@ -21,7 +22,7 @@ def _held(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    judged = quality.with_ledger(_held(docs))
+    judged = quality.with_ledger(_held(docs), insults=learned_insults(spark, docs, sf_dir))
     return judged.where(quality.accepted(F.col("ledger"), "2")).select("doc.*")
 
 

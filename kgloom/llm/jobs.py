@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +62,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def learned_insults(spark: SparkSession, docs: DataFrame, folder: str) -> list[str]:
+    """Beginnings of abusive words by the folder's labels; none if it has no labels."""
+    try:
+        labels = _table(spark, folder, "labels")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return quality.learn_insults(docs, labels)
+
+
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and verdict of the current quality policy for each document."""
     ledger = F.col("ledger")
-    return quality.with_ledger(_table(spark, folder, "documents").select("doc_id", "text")).select(
+    docs = _table(spark, folder, "documents")
+    return quality.with_ledger(docs.select("doc_id", "text"), insults=learned_insults(spark, docs, folder)).select(
         "doc_id",
         *[ledger[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         (~quality.accepted(ledger, "base")).alias("base_failed"),

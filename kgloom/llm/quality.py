@@ -6,6 +6,8 @@ rules that reject, so changing a policy, or asking what a rule alone removes,
 reads the ledger and never the texts.
 
 Only built-in column functions are used, and nothing is shuffled to fill the ledger.
+Abusive words are known for English. Those of other languages are learned from
+documents that are labelled as toxic or not.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 _SPACE = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
+_LETTERS = r"\p{L}+"
 
-#: Insults that mark a text as abusive when they are frequent.
+#: English insults that mark a text as abusive when they are frequent.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 
 
@@ -48,9 +51,57 @@ def rule_mask(rules: Sequence[str]) -> int:
     return sum(1 << RULES.index(r) for r in set(rules))
 
 
-def with_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
+def learn_insults(docs: DataFrame, labels: DataFrame, sample: int = 500) -> list[str]:
+    """Beginnings of words that mark a text as abusive, from the ``toxic`` labels (1 or 0) of some documents.
+
+    ``docs`` have ``doc_id``, ``text`` and ``lang``. Of each language about ``sample`` toxic and as many
+    other documents are read, chosen by the hash of their ids, so the cost does not grow with the labels.
+    A beginning of four to eight letters is taken if a tenth of a language's toxic documents
+    have it, or have it as often as the rule asks, far more than chance allows, and in no
+    language more than a fiftieth of the others do.
+    """
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang")
+    known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = docs.select("doc_id", lang).join(known, "doc_id")
+    sizes = marked.groupBy("lang", "toxic").agg(F.count(F.lit(1)).alias("n"))
+    chosen = marked.join(F.broadcast(sizes), ["lang", "toxic"]).where(F.pmod(F.xxhash64("doc_id"), "n") < sample)
+    chosen = chosen.select("doc_id", "lang", "toxic").distinct()
+    texts = docs.select("doc_id", lang, F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), ["doc_id", "lang"])
+
+    toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
+    read = chosen.groupBy("lang").agg(toxic.alias("all_toxic"), clean.alias("all_clean"))
+    # Counted before the words are exploded, or the text would be split again for each of them.
+    texts = texts.select("doc_id", "lang", "toxic", F.size(F.split("text", _SPACE)).alias("n"), F.lower("text").alias("text"))
+    words = texts.select("doc_id", "lang", "toxic", "n", F.explode(F.regexp_extract_all("text", F.lit(_LETTERS), F.lit(0))).alias("word"))
+    words = words.where(F.length("word") >= 4).groupBy("doc_id", "lang", "toxic", "n", "word").agg(F.count(F.lit(1)).alias("times"))
+    stems = words.withColumn("size", F.explode(F.sequence(F.lit(4), F.least(F.length("word"), F.lit(8)))))
+    stems = stems.groupBy("doc_id", "lang", "toxic", "n", F.expr("substring(word, 1, size)").alias("stem")).agg(F.sum("times").alias("times"))
+    kinds = F.when((F.col("times") >= 2) & (200 * F.col("times") > F.col("n")), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    counts = stems.select("lang", "toxic", "stem", F.explode(kinds).alias("often")).groupBy("lang", "stem", "often")
+    counts = counts.agg(toxic.alias("t"), clean.alias("c")).join(F.broadcast(read), "lang")
+    chance = F.col("all_toxic") * (F.col("c") + 1) / (F.col("all_clean") + 2)
+    surprise = F.col("t") * F.log(F.col("t") / chance) - F.col("t") + chance
+    marks = (F.col("t") > chance) & (10 * F.col("t") >= F.col("all_toxic")) & (surprise > F.when(F.col("often"), 7.5).otherwise(10))
+    false_hits = F.max(F.when(F.col("c") > 1, F.col("c") / F.col("all_clean")).otherwise(0))
+    found = counts.groupBy("stem", "often").agg(F.max(F.when(marks, F.col("t"))).alias("t"), false_hits.alias("false_hits"))
+    support = {r["stem"]: r["t"] for r in found.where("t > 0 and false_hits <= 0.02").groupBy("stem").agg(F.max("t").alias("t")).collect()}
+    # Of beginnings that the same documents have, the longest says most; it stands for all that begin with it.
+    best = [s for s, t in support.items() if not any(o != s and o.startswith(s) and 10 * n >= 9 * t for o, n in support.items())]
+    new = [s for s in best if not any(w.startswith(s) for w in INSULTS)]
+    return sorted(s for s in new if not any(o != s and s.startswith(o) for o in new))
+
+
+def _insults(stems: Sequence[str]) -> str:
+    """A pattern for the known insults and for all words that begin with one of the stems."""
+    known = rf"\b(?i:{'|'.join(INSULTS)})\b"
+    return rf"{known}|(?<!\p{{L}})(?iu:{'|'.join(stems)})\p{{L}}*+" if stems else known
+
+
+def with_ledger(docs: DataFrame, text: str = "text", insults: Sequence[str] = ()) -> DataFrame:
     """The documents with a ``ledger`` column: measurements and ``failures``, a bit for each failed rule.
 
+    ``insults`` are beginnings of abusive words, besides the English ones that are always known.
+
     An input column named ``ledger`` is replaced. A null or blank text has no
     words and fails ``few_words``. Repeated rows are each judged alone.
     """
@@ -72,7 +123,7 @@ def with_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.when(again, _repeated(F.col("windows"))).otherwise(0).cast("bigint").alias("n_repeat_words"),
-        F.regexp_count("text", F.lit(rf"\b(?i:{'|'.join(INSULTS)})\b")).cast("bigint").alias("n_insults"),
+        F.regexp_count("text", F.lit(_insults(insults))).cast("bigint").alias("n_insults"),
     )
     # A generator keeps later filters on the ledger above it; pushed down, they would compute all of this again.
     df = df.select("doc", F.inline(F.array(F.struct(measures.alias("m")))))

@@ -149,6 +149,25 @@ def test_ablation_counts_what_a_rule_alone_rejects(spark):
     assert got["abuse"] == (1, 1)
 
 
+def test_abuse_is_learned_for_every_labelled_language(spark):
+    """The languages and their insults are made up for the test: one has a single stem, the other ten words."""
+    words = {"xa": ["grumbelix", "grumbelo", "grumbelast"], "xb": [f"жук{c}ор" for c in "абвгдежзик"]}
+    rows = []
+    for i in range(400):
+        lang, toxic = ("xa", "xb")[i % 2], int(i % 8 < 2)
+        text = prose(i, 150).split(" ")
+        if toxic:
+            for j in range(6):
+                text.insert(20 * j, words[lang][(i // 8 + j) % len(words[lang])])
+        rows.append((i, " ".join(text), lang, toxic))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, toxic int")
+    insults = quality.learn_insults(docs.drop("toxic"), docs.where("doc_id < 200").select("doc_id", "toxic"))
+    held_out = quality.with_ledger(docs.where("doc_id >= 200"), insults=insults)
+    failed = F.col("ledger.failures").bitwiseAND(F.lit(quality.rule_mask(["abuse"]))) != 0
+    assert held_out.where(failed != (F.col("toxic") == 1)).count() == 0
+    assert quality.learn_insults(docs.drop("toxic"), docs.limit(0)) == []
+
+
 def test_secret_spans_and_learned_formats(spark, docs, empty):
     rng = np.random.default_rng(3)
 
