@@ -33,13 +33,21 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "td", "th", "tr", "h
 #: Elements whose content is not the page's text.
 _BOILERPLATE = {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu", "button"}
 _CONTENT = {"article", "main"}
-#: Words in an element's class or id that mark it as boilerplate.
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.IGNORECASE)
+_MARKS = (
+    "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation|"
+    "newsletter|notice|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|subscribe|toolbar"
+)
+#: Whole names of a class, id or role that mark an element as boilerplate: "site-footer", but not "has-sidebar".
 _MARKED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|"""
-    r"""cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|"""
-    r"""share|sharing|sidebar|social|sponsored|subscribe|toolbar)(?![a-z])""",
+    rf"(?:(?:site|page|main|top|bottom|primary|secondary|global|mobile|post|article)[-_]+)*(?:{_MARKS})"
+    rf"(?:[-_]+(?:{_MARKS}|area|bar|block|body|box|buttons?|form|items?|links?|list|message|posts?|section|slot|text|unit|widget|\d+))*",
     re.IGNORECASE,
 )
+#: Marks of elements whose articles are not the page's own.
+_FOREIGN = re.compile(r"(?:^|[-_])(?:comments?|disqus|replies|related|promo|sponsored|ads?|adverts?|advertisement)(?:$|[-_])", re.IGNORECASE)
+#: How surely an element is boilerplate. An article in one that is not ``_FIXED`` is judged anew.
+_OPEN, _FORM, _MARK, _FIXED = range(4)
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = set(
     "a an and are as at be by for from has have in is it of on or that the this to was were which will with "
@@ -50,18 +58,25 @@ STOP_WORDS = set(
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def _mark(attributes: str) -> int:
+    """How surely an element's names mark it as boilerplate."""
+    found = [n for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split() if _MARKED.fullmatch(n)]
+    return _FIXED if any(map(_FOREIGN.search, found)) else _MARK if found else _OPEN
+
+
 class _Block:
-    __slots__ = ("links", "place", "text", "verdict")
+    __slots__ = ("inside", "links", "place", "text", "verdict")
 
-    def __init__(self, text: str, links: int, place: int, verdict: bool | None) -> None:
-        self.text, self.links, self.place, self.verdict = text, links, place, verdict
+    def __init__(self, text: str, links: int, place: int, inside: int) -> None:
+        self.text, self.links, self.place, self.inside = text, links, place, inside
+        self.verdict = False if inside > _FORM else None
 
 
 def split_blocks(html: str) -> list[_Block]:
     """The page's blocks of text in order. ``place`` numbers the element that holds the block, 0 outside content elements."""
     blocks: list[_Block] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, bool, int]] = []  # name, boilerplate, number of the content element around
+    open_elements: list[tuple[str, int, int]] = []  # name, how surely boilerplate, number of the content element around
     in_link = links = at = count = 0
 
     def end_block() -> None:
@@ -70,8 +85,8 @@ def split_blocks(html: str) -> list[_Block]:
         parts.clear()
         text = " ".join((unescape(text) if "&" in text else text).split())
         if text:
-            _, dropped, place = open_elements[-1] if open_elements else ("", False, 0)
-            blocks.append(_Block(text, links, place, False if dropped else None))
+            _, inside, place = open_elements[-1] if open_elements else ("", _OPEN, 0)
+            blocks.append(_Block(text, links, place, inside))
         links = 0
 
     for m in _TOKEN.finditer(html):
@@ -99,28 +114,41 @@ def split_blocks(html: str) -> list[_Block]:
             elif not m[4].endswith("/"):
                 if name == "body" and "head" in names:
                     del open_elements[names.index("head") :]
-                _, dropped, place = open_elements[-1] if open_elements else ("", False, 0)
+                _, inside, place = open_elements[-1] if open_elements else ("", _OPEN, 0)
+                mark = _OPEN if name in ("html", "body") else _mark(m[4])
                 if name in _CONTENT:
                     count += 1
                     place = count
-                own = name in _BOILERPLATE and not (name == "header" and place)
-                marked = name not in ("html", "body", *_CONTENT) and _MARKED.search(m[4]) is not None
-                open_elements.append((name, dropped or own or marked, place))
+                    inside = _FIXED if _FIXED in (inside, mark) else _OPEN
+                elif name == "form":
+                    inside = max(inside, mark, _FORM)
+                elif name in _BOILERPLATE and not (name == "header" and place):
+                    inside = _FIXED
+                else:
+                    inside = max(inside, mark)
+                open_elements.append((name, inside, place))
     parts.append(html[at:])
     end_block()
     return blocks
 
 
 def classify(blocks: list[_Block]) -> None:
-    """Set the verdict of each block: True for content."""
-    for b in blocks:
-        if b.verdict is None:
-            words = _LETTERS.findall(b.text.lower())
-            common = sum(w in STOP_WORDS for w in words)
-            if b.links > 0.5 * len(b.text):
+    """Set the verdict of each block: True for content.
+
+    A form's text is boilerplate, unless the page has its content in the form.
+    """
+    words = {i: _LETTERS.findall(b.text.lower()) for i, b in enumerate(blocks) if b.verdict is None}
+    common = {i: sum(w in STOP_WORDS for w in found) for i, found in words.items()}
+    for i, found in words.items():
+        b = blocks[i]
+        if b.links > 0.5 * len(b.text):
+            b.verdict = False
+        elif len(found) >= 10 and common[i] >= 0.1 * len(found):
+            b.verdict = True
+    if any(b.verdict and b.inside == _OPEN for b in blocks) or not any(b.verdict for b in blocks):
+        for b in blocks:
+            if b.inside == _FORM:
                 b.verdict = False
-            elif len(words) >= 10 and common >= 0.1 * len(words):
-                b.verdict = True
     before = _nearest(blocks, range(len(blocks)))
     after = _nearest(blocks, range(len(blocks) - 1, -1, -1))
     found = any(b.verdict for b in blocks)

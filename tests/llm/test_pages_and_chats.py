@@ -25,6 +25,15 @@ def test_main_text_keeps_the_article_alone():
     assert pages.main_text("a < b " + "<" * 5000).startswith("a < b")
 
 
+def test_articles_in_marked_containers_and_forms_are_kept():
+    for start in ('<div class="layout has-sidebar">', '<div class="sidebar">', "<form id=page>"):
+        assert pages.main_text(f"{start}<article><p>{LONG}</p></article>") == LONG
+    assert pages.main_text(f'<div class="layout has-sidebar"><p>{LONG}</p></div>') == LONG
+    assert pages.main_text(f"<body><form><nav>Home</nav><p>{LONG}</p><p>End.</p></form>") == f"{LONG}\nEnd."
+    comment = f'<div id="comments"><article><p>{LONG} No.</p></article></div>'
+    assert pages.main_text(f"<article><p>{LONG}</p></article>{comment}") == LONG
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE % f"<article><p>{LONG}</p></article>"), (2, None, None), (None, "u", ""), (1, "u", "<p>x")]
     got = pages.extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string"), ["page_id", "url"])
