@@ -56,6 +56,8 @@ STOP_WORDS = set(
     "al como con del el los las más no para pero por se sin su una y".split()
 )
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: UTF-8 bytes of letters in a long block: about 15 Latin, 8 Cyrillic or 20 Chinese words.
+_LONG = 90
 
 
 def _mark(attributes: str) -> int:
@@ -136,15 +138,20 @@ def classify(blocks: list[_Block]) -> None:
     """Set the verdict of each block: True for content.
 
     A form's text is boilerplate, unless the page has its content in the form.
+    Where the stop words fit too little of a page, its language is another one,
+    and long blocks count as content without them.
     """
     words = {i: _LETTERS.findall(b.text.lower()) for i, b in enumerate(blocks) if b.verdict is None}
     common = {i: sum(w in STOP_WORDS for w in found) for i, found in words.items()}
+    foreign = sum(common.values()) < 0.1 * sum(map(len, words.values()))
     for i, found in words.items():
         b = blocks[i]
         if b.links > 0.5 * len(b.text):
             b.verdict = False
         elif len(found) >= 10 and common[i] >= 0.1 * len(found):
             b.verdict = True
+        elif foreign and sum(len(w.encode()) for w in found) >= _LONG:
+            b.verdict = True
     if any(b.verdict and b.inside == _OPEN for b in blocks) or not any(b.verdict for b in blocks):
         for b in blocks:
             if b.inside == _FORM:
@@ -161,7 +168,8 @@ def classify(blocks: list[_Block]) -> None:
 def _nearest(blocks: list[_Block], order: range) -> dict[int, tuple[int, bool]]:
     """(distance, is boilerplate) of the last decided block before each undecided one in the same content element.
 
-    Links and adverts inside a content element say nothing about its text and are passed over.
+    Links and adverts inside a content element say nothing about its text and are passed over,
+    and so are menus, footers and the like, which end where their element does.
     """
     last: dict[int, int] = {}
     out = {}
@@ -170,7 +178,7 @@ def _nearest(blocks: list[_Block], order: range) -> dict[int, tuple[int, bool]]:
         if b.verdict is None:
             if b.place in last:
                 out[i] = (abs(i - last[b.place]), not blocks[last[b.place]].verdict)
-        elif b.verdict or not b.place:
+        elif b.verdict or not (b.place or b.inside > _FORM):
             last[b.place] = i
     return out
 

@@ -34,6 +34,15 @@ def test_articles_in_marked_containers_and_forms_are_kept():
     assert pages.main_text(f"<article><p>{LONG}</p></article>{comment}") == LONG
 
 
+def test_text_in_a_language_without_stop_words_is_kept():
+    russian = "Утром жители города вышли на площадь, чтобы посмотреть на новый мост через широкую реку."
+    polish = "Rano mieszkańcy miasta wyszli przed domy, żeby zobaczyć nowy most nad szeroką rzeką, który otwarto wczoraj wieczorem."
+    chinese = "清晨,城里的居民来到广场上,观看横跨大河的新桥。这座桥昨天晚上刚刚开放,许多人都很高兴。"
+    for text in (russian, polish, chinese):
+        page = f"<head><title>{text[:9]}</title></head><nav>{text[:5]}</nav><div><p>{text[:12]}</p><p>{text}</p></div><footer>{text}</footer>"
+        assert pages.main_text(page) == f"{text[:12].strip()}\n{text}"
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE % f"<article><p>{LONG}</p></article>"), (2, None, None), (None, "u", ""), (1, "u", "<p>x")]
     got = pages.extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string"), ["page_id", "url"])
