@@ -27,10 +27,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id. Rows without an id stay."""
-    classes = similar.similar_documents(docs)
-    copies = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of each group of near copies: that with the smallest id, or one without an id if none has one.
+
+    The rows are numbered and written first, so that repeated ids and missing ones are told apart.
+    """
+    path = run_dir(spark, "numbered-documents")
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+    docs.select(F.monotonically_increasing_id().alias("number"), whole).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    classes = similar.similar_documents(numbered.select("number", "doc.text"), doc_id="number")
+    ids = numbered.select("number", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "number")).alias("first")
+    members = classes.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+    kept = members.groupBy("component_id").agg(first).select("first.number")
+    return numbered.join(kept, "number", "left_semi").select("doc.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

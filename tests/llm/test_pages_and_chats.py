@@ -101,6 +101,13 @@ def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
     assert licences.scan_licences(spark.createDataFrame([], "id int, path string, text string"), "id").count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(i, 100) for i in range(60, 64))
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, d), (3, d)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, odd_table(spark, rows), "")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(1, a), (0, b), (2, c), (2, d)])
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     passage = prose(50, 40)
     good = {i: prose(i, 200) for i in range(20, 24)}
