@@ -150,11 +150,17 @@ class FormatAutomaton:
 
 
 class FormatScorer:
-    """Tells credentials from ordinary strings by the ratio of two automata's likelihoods."""
+    """Tells credentials from ordinary strings by the ratio of two automata's likelihoods.
+
+    The ``ordinary`` examples are unlabelled and may hold credentials. Those that look more like the
+    credentials are left out, and the rest is learned again, so that they neither teach nor raise the threshold.
+    """
 
     def __init__(self, credentials: list[str], ordinary: list[str], margin: float = 3.0) -> None:
         self.credentials = FormatAutomaton(credentials)
         self.ordinary = FormatAutomaton(ordinary)
+        ordinary = [s for s in ordinary if self.score(s) <= 0]
+        self.ordinary = FormatAutomaton(ordinary)
         scores = sorted(self.score(s) for s in ordinary)
         usual = scores[int(0.999 * (len(scores) - 1))] if scores else 0.0
         self.threshold = max(usual, 0.0) + margin

@@ -190,6 +190,18 @@ def test_secret_spans_and_learned_formats(spark, docs, empty):
     assert secrets.find_secrets(empty, ["doc_id"]).count() == 0
 
 
+def test_bare_credentials_among_the_examples_do_not_hide_others():
+    """A hundredth of the unlabelled examples are credentials, all made up for the test."""
+    rng = np.random.default_rng(4)
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789abcdefghijklmnop")
+    codes = ["".join(rng.choice(letters, 24)) for _ in range(430)]
+    plain = [f"{a}{b}.example" for a, b in zip(prose(5, 5000).split(), prose(6, 5000).split(), strict=False)]
+    plain = [p for p in plain if len(p) >= 12]
+    formats = secrets.FormatScorer(codes[:300], plain[:2970] + codes[300:330])
+    assert sum(map(formats.is_credential, codes[330:])) >= 90
+    assert sum(map(formats.is_credential, plain[2970:3970])) <= 10
+
+
 def test_scores_are_probabilities_and_beat_word_frequencies(spark, docs, empty):
     got = scoring.score_texts(docs, F.col("doc_id") != 5, ["doc_id"], frequent_words=64, max_strings=5000)
     rows = {r["doc_id"]: r for r in got.collect()}
