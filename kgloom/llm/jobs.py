@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgloom.llm import chat, contamination, packing, pages, quality, scoring, secrets, shards, similar
+from kgloom.llm import chat, contamination, lexical, nearest, packing, pages, quality, scoring, secrets, shards, similar, whitening
+from kgloom.llm.vectors import in_steps, is_complete
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -140,3 +141,34 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight main components of each embedding, uncorrelated and of equal variance."""
+    vectors = _table(spark, folder, "embeddings").where(is_complete(F.col("embedding")))
+    vectors = vectors.select("vec_id", in_steps(F.col("embedding"), 1024, shift=100_000).alias("steps"))
+    model = whitening.fit_whitening(vectors, "steps")
+    error = whitening.identity_error(vectors, "steps", model)
+    rows = whitening.whiten(vectors, "steps", ["vec_id"], model)
+    explained = F.array(*[F.lit(float(x)) for x in model.explained]).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows to every fiftieth embedding by inner product, exactly."""
+    vectors = _table(spark, folder, "embeddings").where(is_complete(F.col("embedding")))
+    whole = vectors.select("vec_id", in_steps(F.col("embedding"), 256).alias("embedding"))
+    return nearest.nearest(whole, F.col("vec_id") % 50 == 0)
