@@ -164,17 +164,18 @@ def nearest(
     queries = kept(queries.withColumn("block", block), "queries")
     cells = _ranges(items)
     approximate = kept(_approximate(items, cells), "cells")
+    bounds = "query bigint, item bigint, lower bigint, upper bigint"
+    spark.createDataFrame([], bounds).write.parquet(f"{folder}/bounds")
     for b in range(blocks):
         held = queries.where(F.col("block") == b).select("query", "vector").toArrow()
         if not held.num_rows:
             continue
         ids, x = held.column(0).to_numpy(), matrix(held.column(1).combine_chunks())
         scan = spark.sparkContext.broadcast(_Scan(ids, x, cells, wanted))
-        found = approximate.mapInArrow(_scanner(scan), "query bigint, item bigint, lower bigint, upper bigint")
+        found = approximate.mapInArrow(_scanner(scan), bounds)
         found.write.mode("append").parquet(f"{folder}/bounds")
         scan.destroy()
-    bounds = "query bigint, item bigint, lower bigint, upper bigint"
-    found = spark.read.schema(bounds).parquet(f"{folder}/bounds") if length else spark.createDataFrame([], bounds)
+    found = spark.read.schema(bounds).parquet(f"{folder}/bounds")
     scores = _read_exact(found, items, queries, wanted, kept)
     return _ranked(scores, queries, asking, wanted, k, kept)
 

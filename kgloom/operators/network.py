@@ -77,7 +77,7 @@ def degree_quantiles(degree: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999, 1.0),
     return stats.select(F.inline(F.array(*rows)))
 
 
-class _Rounds:
+class Rounds:
     """Materialises each round of an iterative job as a parquet table in the shared workspace.
 
     Reading a round back cuts its lineage, and the files stay readable when
@@ -120,7 +120,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a table, and in late rounds one centre holds nearly every link. The loop
     stops as soon as the links form stars, checked by one aggregation per round.
     """
-    keep = _Rounds(edges.sparkSession, "components")
+    keep = Rounds(edges.sparkSession, "components")
     e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     vertices = e.select(F.explode(F.array_distinct(F.array("src", "dst"))).alias("v")).distinct()
     # Links run from the larger id to the smaller, as the rounds leave them.
@@ -154,7 +154,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def _large_star(links: DataFrame, keep: _Rounds) -> DataFrame:
+def _large_star(links: DataFrame, keep: Rounds) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours. Uses up ``links``."""
     ends = F.array(F.struct(F.col("u").alias("n"), F.col("v").alias("least")), F.struct(F.col("v").alias("n"), F.col("v").alias("least")))
     least = keep(links.select(F.inline(ends)).groupBy("n").agg(F.min("least").alias("least")))
@@ -164,7 +164,7 @@ def _large_star(links: DataFrame, keep: _Rounds) -> DataFrame:
     return out
 
 
-def _small_star(links: DataFrame, keep: _Rounds) -> DataFrame:
+def _small_star(links: DataFrame, keep: Rounds) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them. Uses up ``links``."""
     least = keep(links.groupBy("u").agg(F.min("v").alias("least")))
     moved = links.join(least, "u").where(F.col("v") != F.col("least")).select(F.col("v").alias("u"), F.col("least").alias("v"))
@@ -184,7 +184,7 @@ def ancestors(edges: DataFrame, compact_every: int = 32) -> DataFrame:
     tables, folded into one table every ``compact_every`` rounds so the plan
     stays small without rewriting everything found each round.
     """
-    keep = _Rounds(edges.sparkSession, "ancestors")
+    keep = Rounds(edges.sparkSession, "ancestors")
     step = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
         F.col("src").alias("mid"), F.col("dst").alias("ancestor_id")
     ).distinct()
@@ -233,7 +233,7 @@ def walk_scores(links: DataFrame, seeds: DataFrame, targets: Column, restart: fl
     ``1 - restart``, so the largest residual bounds what is still missing. Chebyshev
     weights on the last two rounds make do with about a quarter of the rounds.
     """
-    keep = _Rounds(links.sparkSession, "walk")
+    keep = Rounds(links.sparkSession, "walk")
     both = keep(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     count = seeds.count()
     degree = both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
