@@ -220,6 +220,78 @@ def ancestors(edges: DataFrame, compact_every: int = 32) -> DataFrame:
         frontier = nxt
 
 
+def triangle_counts(links: DataFrame) -> DataFrame:
+    """``node`` and ``triangles`` of every node in at least one triangle of the distinct links ``a``, ``b``.
+
+    Each link points from its end with fewer links to the one with more. No
+    node then points at more than the square root of twice the number of links, however many links it has,
+    and each triangle is found once, at the node where two of its links start.
+    """
+    keep = Rounds(links.sparkSession, "triangles")
+    ends = links.select(F.explode(F.array("a", "b")).alias("n"))
+    degree = keep(ends.groupBy("n").agg(F.count(F.lit(1)).alias("degree")))
+    ranked = links
+    for end in ("a", "b"):
+        ranked = ranked.join(degree.select(F.col("n").alias(end), F.struct("degree", "n").alias(f"rank_{end}")), end)
+    low, high = F.least("rank_a", "rank_b"), F.greatest("rank_a", "rank_b")
+    pointed = keep(ranked.select(low["n"].alias("u"), high.alias("v")))
+    other = pointed.select("u", F.col("v").alias("w"))
+    wedges = pointed.join(other, "u").where(F.col("v") < F.col("w")).select("u", F.col("v.n").alias("v"), F.col("w.n").alias("w"))
+    closing = pointed.select(F.col("u").alias("v"), F.col("v.n").alias("w"))
+    corners = wedges.join(closing, ["v", "w"]).select(F.explode(F.array("u", "v", "w")).alias("node"))
+    return corners.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+
+
+def core_numbers(links: DataFrame) -> DataFrame:
+    """``node`` and ``core``: the largest k for which the node is in a group whose members each have k links inside it.
+
+    Starts from the number of links. In each round a node keeps the largest k for
+    which k neighbours have at least k themselves (Lü et al., 2016); when no value falls any more,
+    they are the core numbers. Neighbours are counted by value before anything is ordered, so a hub costs
+    no more rows than there are different values.
+    """
+    keep = Rounds(links.sparkSession, "cores")
+    both = keep(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    core = keep(both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("core")))
+    while True:
+        # Values above a node's own count as its own: they cannot raise it.
+        own = core.select(F.col("node").alias("b"), F.col("core").alias("own"))
+        near = both.join(core.select(F.col("node").alias("a"), "core"), "a").groupBy("b", "core").agg(F.count(F.lit(1)).alias("n"))
+        near = near.join(own, "b").groupBy("b", "own", F.least("core", "own").alias("core")).agg(F.sum("n").alias("n"))
+        above = F.sum("n").over(Window.partitionBy("b").orderBy(F.col("core").desc()))
+        reached = near.withColumn("k", F.least("core", above)).groupBy(F.col("b").alias("node"), "own").agg(F.max("k").alias("core"))
+        lower = keep(reached)
+        keep.remove(core)
+        core = lower
+        if core.where("core < own").limit(1).count() == 0:
+            return core.select("node", F.col("core").cast("int").alias("core"))
+
+
+def hierarchy_faults(links: DataFrame) -> DataFrame:
+    """Each distinct link ``src`` -> ``dst`` upwards with its ``fault``: 'loop', 'redundant' or null.
+
+    A loop link leads to a node that leads back. A redundant one leads where a way through some
+    node strictly between its ends leads as well; without all of these, every node still reaches what it did.
+    """
+    keep = Rounds(links.sparkSession, "hierarchy")
+    links = keep(linked(links).distinct())
+    reach = keep(ancestors(links).select(F.col("disorder_id").alias("low"), F.col("ancestor_id").alias("high")))
+    back = reach.select(F.col("high").alias("src"), F.col("low").alias("dst"), F.lit(True).alias("back"))
+    judged = links.join(back, ["src", "dst"], "left").withColumn("loop", F.col("back").isNotNull() | (F.col("src") == F.col("dst")))
+    # Ways up that do not lead back down: from a node to one strictly above it.
+    strict = keep(reach.join(reach.select(F.col("high").alias("low"), F.col("low").alias("high")), ["low", "high"], "left_anti"))
+    between = links.join(strict.select(F.col("low").alias("src"), F.col("high").alias("third")), "src")
+    between = between.join(strict.select(F.col("low").alias("third"), F.col("high").alias("dst")), ["third", "dst"])
+    longer = between.select("src", "dst", F.lit(True).alias("longer")).distinct()
+    fault = F.when(F.col("loop"), "loop").when(F.col("longer"), "redundant")
+    return judged.join(longer, ["src", "dst"], "left").select("src", "dst", fault.alias("fault"))
+
+
+def linked(edges: DataFrame) -> DataFrame:
+    """``src`` and ``dst`` of the edges with both ends set."""
+    return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
+
+
 def walk_scores(links: DataFrame, seeds: DataFrame, targets: Column, restart: float = 0.15, error: float = 1e-4) -> DataFrame:
     """``node`` and ``score``: the long-run share of steps that a random walk with restarts spends there.
 

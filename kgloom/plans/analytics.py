@@ -182,3 +182,52 @@ def external_id_index(spark: SparkSession, folder: str) -> DataFrame:
     index = union_all(listed).where((F.col("external_id") != "") & (F.col("node_id") != "")).distinct()
     counts = index.groupBy("external_id").agg(F.count(F.lit(1)).alias("nodes"))
     return index.join(counts, "external_id").select("external_id", "class", "node_id", "nodes")
+
+
+def protein_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each protein lies in the dense parts of the interaction network, and its triangles."""
+    links = network.Rounds(spark, "protein-links")(network.undirected_links(_interactions(spark, folder)))
+    cores, triangles = network.core_numbers(links), network.triangle_counts(links)
+    found = F.coalesce(F.col("triangles"), F.lit(0)).cast("bigint").alias("triangles")
+    return cores.join(triangles, "node", "left").select(F.col("node").alias("protein_id"), "core", found)
+
+
+def hierarchy_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Parent links of disorders that form loops, and those that other links make redundant."""
+    edges = GraphInputs(spark, folder, SCHEMA).edges("disorder_is_subtype_of_disorder")
+    return network.hierarchy_faults(edges).select(F.col("src").alias("subtype_id"), F.col("dst").alias("parent_id"), "fault")
+
+
+def disorder_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike two disorders with a common gene are: by the disorder with the fewest genes that covers both.
+
+    A disorder weighs the more, the smaller its share of all genes; the result is the
+    covering disorder's weight by the mean weight of the two (Lin, 1998).
+    """
+    g = GraphInputs(spark, folder, SCHEMA)
+    keep = network.Rounds(spark, "disorder-similarity")
+    genes = linked_ends(g.edges("gene_associated_with_disorder"))
+    genes = keep(genes.select(F.col("dst").alias("disorder"), F.col("src").alias("gene")).distinct())
+    above = network.ancestors(g.edges("disorder_is_subtype_of_disorder").select("src", "dst"))
+    own = genes.select("disorder", F.col("disorder").alias("cover"))
+    covers = keep(own.unionByName(above.select(F.col("disorder_id").alias("disorder"), F.col("ancestor_id").alias("cover"))).distinct())
+    covered = genes.join(covers, "disorder").groupBy("cover").agg(F.count_distinct("gene").alias("genes"))
+    total = genes.select("gene").distinct().count()
+    weights = keep(covered.select("cover", "genes", F.log(total / F.col("genes")).alias("weight")))
+    pairs = genes.select(F.col("disorder").alias("a"), "gene").join(genes.select(F.col("disorder").alias("b"), "gene"), "gene")
+    pairs = keep(pairs.where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    up = covers.join(weights, "cover").select("disorder", "cover", F.struct("genes", "cover", "weight").alias("top"))
+    both = pairs.join(up.select(F.col("disorder").alias("a"), "cover", "top"), "a")
+    both = both.join(covers.select(F.col("disorder").alias("b"), "cover"), ["b", "cover"])
+    best = both.groupBy("a", "b").agg(F.min("top").alias("top"))
+    out = pairs.join(best, ["a", "b"], "left")
+    for end in ("a", "b"):
+        out = out.join(weights.select(F.col("cover").alias(end), F.col("weight").alias(f"weight_{end}")), end)
+    whole = F.col("weight_a") + F.col("weight_b")
+    similarity = F.when(whole > 0, 2 * F.col("top.weight") / whole)
+    return out.select(
+        F.col("a").alias("disorder_a"),
+        F.col("b").alias("disorder_b"),
+        F.col("top.cover").alias("ancestor_id"),
+        F.coalesce(similarity, F.lit(0.0)).alias("similarity"),
+    )

@@ -1,10 +1,10 @@
 """Incremental builds over tables read as streams of files.
 
-Both jobs keep their progress in a checkpoint folder, so a stopped job
+All jobs keep their progress in a checkpoint folder, so a stopped job
 restarts where it left off. Their sinks are idempotent per micro-batch: a
 replayed batch either adds rows that cannot change the result or is skipped
-by the file sink's commit log. Neither keeps state between batches, and
-neither deletes files.
+by the file sink's commit log. None deletes files, and only the linked
+edges keep state between batches.
 Run them with ``availableNow`` to process what has arrived and stop, or with
 a processing-time trigger to keep up with new files.
 """
@@ -205,6 +205,32 @@ def start_interactor_resolution(
     return writer.start(table)
 
 
+def start_linked_edges(
+    edges: DataFrame, sources: DataFrame, targets: DataFrame, table: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append each distinct edge (``src``, ``dst``, ``label``) to a parquet table once both its nodes have arrived.
+
+    All three are streams; ``sources`` and ``targets`` hold the ``id`` of nodes. An edge that comes
+    before its nodes waits in the joins' state, as long as it takes, and a late node
+    releases it. Repeats are dropped before the joins, so whatever the order and the batches,
+    every edge is written once. The state is part of the checkpoint. It keeps every distinct edge and node id, as any
+    of them may still be needed; for very many, use the RocksDB state store.
+    """
+    edges = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst", "label").dropDuplicates()
+    sources, targets = (n.where(F.col("id") != "").select(F.col("id").alias(end)).dropDuplicates() for n, end in ((sources, "src"), (targets, "dst")))
+    linked = edges.join(sources, "src").join(targets, "dst").select("src", "dst", "label")
+    writer = linked.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start(table)
+
+
+def waiting_edges(edges: DataFrame, released: DataFrame) -> DataFrame:
+    """The distinct edges with both ends set that are not released yet; both are ordinary tables."""
+    asked = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst", "label").distinct()
+    same = [asked[c].eqNullSafe(released[c]) for c in ("src", "dst", "label")]
+    return asked.join(released, same, "left_anti")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, however long it takes; raise its error if it failed."""
     query.awaitTermination()
