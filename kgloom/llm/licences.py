@@ -13,40 +13,93 @@ from pyspark.sql import functions as F
 
 from kgloom.session import run_dir
 
-#: Notices by which licences are recognised: SPDX id and text. A licence may have several.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    (
-        "Apache-2.0",
+_FREE = (
+    "{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+    "Free Software Foundation, either version {2} of the License, or (at your option) any later version."
+)
+#: Notices by which licences are recognised: titles and headers of licence files, standard file headers and short mentions.
+_NOTICES = {
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-    ),
-    ("MIT", "Released under the MIT License."),
-    (
-        "MIT",
+        "Apache License Version 2.0, January 2004",
+    ],
+    "MIT": [
+        "Released under the MIT License.",
+        "The MIT License (MIT)",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction.",
-    ),
-    (
-        "BSD-3-Clause",
+    ],
+    "ISC": [
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "BSD-2-Clause": [
+        "BSD 2-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met.",
-    ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
-    ),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This program is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-]
+    ],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission.",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "GNU General Public License Version 2, June 1991",
+        _FREE.format("This program", "General Public License", "2"),
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "GNU General Public License Version 3, 29 June 2007",
+        _FREE.format("This program", "General Public License", "3"),
+    ],
+    "LGPL-2.1": [
+        "This library is licensed under the GNU Lesser General Public License, version 2.1.",
+        "GNU Lesser General Public License Version 2.1, February 1999",
+        _FREE.format("This library", "Lesser General Public License", "2.1"),
+    ],
+    "LGPL-3.0": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "GNU Lesser General Public License Version 3, 29 June 2007",
+        _FREE.format("This library", "Lesser General Public License", "3"),
+    ],
+    "AGPL-3.0": [
+        "This program is licensed under the GNU Affero General Public License, version 3.",
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        _FREE.format("This program", "Affero General Public License", "3"),
+    ],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0",
+    ],
+    "CC-BY-4.0": [
+        "Licensed under CC BY 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ],
+}
+#: Licences of the GNU family, whose tags also say whether later versions are allowed.
+_VERSIONED = ("GPL", "LGPL", "AGPL")
+
+
+def _tags(licence: str) -> list[str]:
+    ends = ["", "-only", "-or-later"] if licence.startswith(_VERSIONED) else [""]
+    return [f"SPDX-License-Identifier: {licence}{end}" for end in ends]
+
+
+#: Licence and text of every template. A licence has several.
+TEMPLATES = [(licence, text) for licence, texts in _NOTICES.items() for text in texts + _tags(licence)]
+#: A licence whose text holds all of another one's, and more.
+_EXTENDS = ("BSD-3-Clause", "BSD-2-Clause")
 
 _NOTICE = r"(?i)licen[cs]e|copyright|permission|redistribut"
 _TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
@@ -93,14 +146,15 @@ def _key(notice: Column) -> Column:
 
 
 def notices(text: Column) -> Column:
-    """Lines of a text that speak of rights, each alone and with the two lines after it."""
+    """Lines of a text that speak of rights, each alone and with the two and the four lines after it."""
     lines = F.split(text, "\n")
-    found = F.filter(
-        F.transform(lines, lambda line, i: F.struct(line.alias("line"), i.alias("i"))), lambda x: x["line"].rlike(_NOTICE)
-    )
-    alone = F.transform(found, lambda x: F.trim(x["line"]))
-    wrapped = F.transform(found, lambda x: F.trim(F.array_join(F.slice(lines, x["i"] + 1, 3), " ")))
-    return F.when(text.rlike(_NOTICE), F.array_distinct(F.concat(alone, wrapped)))
+    numbered = F.transform(lines, lambda line, i: F.struct(line.alias("line"), i.alias("i")))
+    found = F.filter(numbered, lambda x: x["line"].rlike(_NOTICE))
+
+    def joined(count: int) -> Column:
+        return F.transform(found, lambda x: F.trim(F.array_join(F.slice(lines, x["i"] + 1, count), " ")))
+
+    return F.when(text.rlike(_NOTICE), F.array_distinct(F.concat(joined(1), joined(3), joined(5))))
 
 
 def _directory(path: Column) -> Column:
@@ -122,12 +176,17 @@ def scan_licences(files: DataFrame, file_id: str, path: str = "path", text: str
     rows = files.sparkSession.read.parquet(folder)
     stated = rows.select("file_id", "path", F.explode("notices").alias("notice"))
     best = F.min(F.struct(-F.col("score"), "licence"))
+    longer, shorter = _EXTENDS
+
+    def extended(licence: Column) -> Column:
+        return F.when(F.col("extended") & (licence == shorter), longer).otherwise(licence)
+
     own = (
         stated.select("file_id", "path", _key(F.col("notice")).alias("key"))
         .join(match_notices(stated), "key")
         .groupBy("file_id", "path")
-        .agg(best.alias("best"))
-        .select("file_id", "path", F.col("best.licence").alias("licence"), (-F.col("best.col1")).alias("score"))
+        .agg(best.alias("best"), F.max(F.col("licence") == longer).alias("extended"))
+        .select("file_id", "path", extended(F.col("best.licence")).alias("licence"), (-F.col("best.col1")).alias("score"))
     )
     holders = (
         own.where(F.col("path").rlike(_LICENCE_FILE))

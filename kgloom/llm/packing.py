@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,14 +30,37 @@ from kgloom.llm.differencing import balance
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = {"<|endoftext|>": 50256}
 _BATCH_WINDOWS = 128
+#: White space that the pattern above takes as one piece, and would run out of memory on if it were very long.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-@lru_cache
-def load_tokenizer(path: str) -> tiktoken.Encoding:
+class Tokenizer:
     """The byte-level BPE vocabulary in a file of base64 tokens and their ranks."""
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f)}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+
+    def __init__(self, path: str) -> None:
+        with open(path, "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f)}
+        self.text = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
+        self.piece = tiktoken.Encoding("one-piece", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        ids: list[int] = []
+        at = 0
+        for space in _LONG_SPACE.finditer(text):
+            # The last character before a word belongs to what follows.
+            end = space.end() - (space.end() < len(text))
+            ids += self.text.encode(text[at : space.start()], allowed_special="all")
+            ids += self.piece.encode(text[space.start() : end])
+            at = end
+        return ids + self.text.encode(text[at:], allowed_special="all")
+
+    def decode(self, ids: list[int]) -> str:
+        return self.text.decode(ids)
+
+
+@lru_cache
+def load_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer(path)
 
 
 def pack_windows(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[tuple[int, int, int]]]:
@@ -97,7 +121,7 @@ def pack_documents(
             rest: list[tuple[int, int, int]] = []
             held = total = 0
             for i, value in enumerate(batch.column(batch.num_columns - 1)):
-                ids = encode(value.as_py(), allowed_special="all")
+                ids = encode(value.as_py())
                 ids.append(end_id)
                 tokens[i] = np.array(ids, "<u4")
                 full = len(ids) // capacity * capacity

@@ -9,6 +9,7 @@ odd to tell, the label of the nearest decided block around it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -29,10 +30,12 @@ _BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot "
     "th thead title tr ul".split()
 )
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "td", "th", "tr", "hr", "dt", "dd", "option", "pre", "legend"}
+#: Those of them that hold text rather than other blocks, and often lack an end tag.
+_SIMPLE = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "td", "th", "tr", "hr", "dt", "dd", "option", "pre", "legend"}
 #: Elements whose content is not the page's text.
 _BOILERPLATE = {"head", "nav", "header", "footer", "aside", "form", "dialog", "menu", "button"}
 _CONTENT = {"article", "main"}
+_VOID = {"area", "base", "col", "embed", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.IGNORECASE)
 _MARKS = (
     "ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|menu|modal|nav|navbar|navigation|"
@@ -67,32 +70,84 @@ def _mark(attributes: str) -> int:
 
 
 class _Block:
-    __slots__ = ("inside", "links", "place", "text", "verdict")
+    __slots__ = ("count", "inside", "links", "place", "text", "verdict")
 
-    def __init__(self, text: str, links: int, place: int, inside: int) -> None:
-        self.text, self.links, self.place, self.inside = text, links, place, inside
+    def __init__(self, text: str, links: int, count: int, place: int, inside: int) -> None:
+        self.text, self.links, self.count, self.place, self.inside = text, links, count, place, inside
         self.verdict = False if inside > _FORM else None
 
+    def is_link(self) -> bool:
+        return self.links > 0.5 * len(self.text)
+
+
+class _Elements:
+    """The open elements that matter: name, how surely boilerplate, number of the content element around."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, int, int]] = []
+        self.open: Counter[str] = Counter()
+        self.contents = 0
+
+    def around(self) -> tuple[int, int]:
+        return self.stack[-1][1:] if self.stack else (_OPEN, 0)
+
+    def end(self, name: str) -> None:
+        """Close the innermost element of that name and all inside it."""
+        while self.open[name]:
+            last = self.stack.pop()[0]
+            self.open[last] -= 1
+            if last == name:
+                return
+
+    def start(self, name: str, attributes: str) -> None:
+        last = self.stack[-1][0] if self.stack else ""
+        if last == "p" or (last == name and name in _SIMPLE):
+            self.end(last)  # a paragraph ends where a block starts, an item where the next one does
+        if attributes.endswith("/") or name == "hr":
+            return
+        if name == "body":
+            self.end("head")
+        mark = _OPEN if name in ("html", "body") else _mark(attributes)
+        if name in _SIMPLE and mark == _OPEN and not self.open[name]:
+            return
+        inside, place = self.around()
+        if name in _CONTENT:
+            self.contents += 1
+            place = self.contents
+            inside = _FIXED if _FIXED in (inside, mark) else _OPEN
+        elif name == "form":
+            inside = max(inside, mark, _FORM)
+        elif name in _BOILERPLATE and not (name == "header" and place):
+            inside = _FIXED
+        else:
+            inside = max(inside, mark)
+        self.stack.append((name, inside, place))
+        self.open[name] += 1
+
 
 def split_blocks(html: str) -> list[_Block]:
     """The page's blocks of text in order. ``place`` numbers the element that holds the block, 0 outside content elements."""
+    html += ">"  # ends a tag that the page breaks off in, so that nothing is read twice in search of its end
     blocks: list[_Block] = []
     parts: list[str] = []
-    open_elements: list[tuple[str, int, int]] = []  # name, how surely boilerplate, number of the content element around
-    in_link = links = at = count = 0
+    elements = _Elements()
+    in_link = links = count = at = 0
+    in_code = False
+    hidden, depth = "", 0  # a marked element within a line, and how many of its kind are open
 
     def end_block() -> None:
-        nonlocal links
+        nonlocal links, count, hidden, depth
         text = "".join(parts)
         parts.clear()
         text = " ".join((unescape(text) if "&" in text else text).split())
         if text:
-            _, inside, place = open_elements[-1] if open_elements else ("", _OPEN, 0)
-            blocks.append(_Block(text, links, place, inside))
-        links = 0
+            inside, place = elements.around()
+            blocks.append(_Block(text, links, count, place, inside))
+        links = count = depth = 0
+        hidden = ""
 
     for m in _TOKEN.finditer(html):
-        if m.start() > at:
+        if m.start() > at and not hidden:
             parts.append(html[at : m.start()])
             if in_link:
                 links += m.start() - at
@@ -102,34 +157,25 @@ def split_blocks(html: str) -> list[_Block]:
         name, closing = m[3].lower(), bool(m[2])
         if name == "a":
             in_link = not closing
-        elif name == "br":
+            count += in_link
+        if name == "br":
             parts.append(" ")
         elif name in _BLOCKS or name == "button":
             end_block()
             in_link = 0
-            if name in _HEADINGS:
-                continue
-            names = [e[0] for e in open_elements]
+            in_code = name == "pre" and not closing
             if closing:
-                if name in names:
-                    del open_elements[len(names) - 1 - names[::-1].index(name) :]
-            elif not m[4].endswith("/"):
-                if name == "body" and "head" in names:
-                    del open_elements[names.index("head") :]
-                _, inside, place = open_elements[-1] if open_elements else ("", _OPEN, 0)
-                mark = _OPEN if name in ("html", "body") else _mark(m[4])
-                if name in _CONTENT:
-                    count += 1
-                    place = count
-                    inside = _FIXED if _FIXED in (inside, mark) else _OPEN
-                elif name == "form":
-                    inside = max(inside, mark, _FORM)
-                elif name in _BOILERPLATE and not (name == "header" and place):
-                    inside = _FIXED
-                else:
-                    inside = max(inside, mark)
-                open_elements.append((name, inside, place))
-    parts.append(html[at:])
+                elements.end(name)
+            else:
+                elements.start(name, m[4])
+        elif hidden:
+            if name == hidden:
+                depth += -1 if closing else 1
+                hidden = hidden if depth else ""
+        elif not closing and not in_code and name not in _VOID and not m[4].endswith("/") and _mark(m[4]):
+            hidden, depth = name, 1
+    if not hidden:
+        parts.append(html[at:-1])
     end_block()
     return blocks
 
@@ -137,7 +183,8 @@ def split_blocks(html: str) -> list[_Block]:
 def classify(blocks: list[_Block]) -> None:
     """Set the verdict of each block: True for content.
 
-    A form's text is boilerplate, unless the page has its content in the form.
+    Links are boilerplate, but a single one between the paragraphs of an article is
+    judged like any other block. A form's text is boilerplate, unless the page has its content in the form.
     Where the stop words fit too little of a page, its language is another one,
     and long blocks count as content without them.
     """
@@ -146,7 +193,7 @@ def classify(blocks: list[_Block]) -> None:
     foreign = sum(common.values()) < 0.1 * sum(map(len, words.values()))
     for i, found in words.items():
         b = blocks[i]
-        if b.links > 0.5 * len(b.text):
+        if b.is_link() and not (b.place and b.count == 1 and _stands_alone(blocks, i)):
             b.verdict = False
         elif len(found) >= 10 and common[i] >= 0.1 * len(found):
             b.verdict = True
@@ -165,6 +212,12 @@ def classify(blocks: list[_Block]) -> None:
             b.verdict = not near[0][1] if near else b.place > 0 or not found
 
 
+def _stands_alone(blocks: list[_Block], i: int) -> bool:
+    """True if no block next to this one in the same element is a link too."""
+    near = (blocks[j] for j in (i - 1, i + 1) if 0 <= j < len(blocks))
+    return not any(b.is_link() and b.place == blocks[i].place for b in near)
+
+
 def _nearest(blocks: list[_Block], order: range) -> dict[int, tuple[int, bool]]:
     """(distance, is boilerplate) of the last decided block before each undecided one in the same content element.
 

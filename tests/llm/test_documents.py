@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from llm.corpora import ODD_DOCS, SPACED, lower, odd_table, prose
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from kgloom.llm import contamination, packing, quality, scoring, secrets, shards, similar
 from kgloom.llm.context_tree import ContextTree
@@ -255,6 +256,17 @@ def test_differencing_balances_better_than_largest_first():
     assert len(balance(np.zeros(0, int), 3)) == 0
 
 
+def test_ids_equal_those_of_the_reference_tokeniser():
+    """Texts with white space of every length, which the tokeniser takes as one piece."""
+    ours = packing.load_tokenizer(packing.default_tokenizer())
+    theirs = Tokenizer.from_file(packing.default_tokenizer().replace(".tiktoken", ".json"))
+    long = ["a" + " " * 20_000 + "b", "\t " * 9000 + "\n", "\n" * 12_000 + "é" + "\u3000" * 12_000 + "<|endoftext|>", "\xa0" * 9_999 + "x"]
+    for text in [*long, *(t or "" for _, t in ODD_DOCS), "it's 12  x\r\n!!"]:
+        assert ours.encode(text) == theirs.encode(text, add_special_tokens=False).ids
+    for space in " \t\n":
+        assert len(ours.encode(space * 2_000_000 + "x")) > 1
+
+
 def test_packed_pieces_put_every_text_back_together(docs, empty):
     path = packing.default_tokenizer()
     encode = packing.load_tokenizer(path)

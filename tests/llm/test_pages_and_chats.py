@@ -1,5 +1,7 @@
 """Page extraction, chat formatting, licence scans and the whole pipeline on small invented tables."""
 
+import time
+
 from llm.corpora import ODD_DOCS, odd_table, prose
 from pyspark.sql import functions as F
 
@@ -43,6 +45,28 @@ def test_text_in_a_language_without_stop_words_is_kept():
         assert pages.main_text(page) == f"{text[:12].strip()}\n{text}"
 
 
+def test_marked_elements_of_any_kind_are_left_out_and_single_links_stay():
+    for part, want in {
+        "<p><a href=x>A sentence</a></p>": "A sentence",
+        '<ul><li class="comment">No<ul><li>No</li></ul>No</li><li>Yes</li></ul>': "Yes",
+        '<p class="cookie-notice">No</p>': "",
+        '<p class="advert">No<p>Yes': "Yes",
+        '<table><tr><td class="sidebar">No<td>Yes</table>': "Yes",
+        '<p>Yes <span class="ad">No <span>No</span></span> yes</p>': "Yes yes",
+        '<pre>x <span class="comment"># yes</span></pre>': "x # yes",
+        "<ul><li><a href=x>No</a></li><li><a href=y>No</a></li></ul>": "",
+    }.items():
+        text = pages.main_text(f"<article><p>{LONG}</p>{part}<p>{LONG}</p></article>")
+        assert text == "\n".join(filter(None, [LONG, want, LONG])), part
+
+
+def test_broken_markup_takes_time_in_proportion():
+    for part in ("<script ", '<a b="', "<div>", "<p class=ad>", "<!--"):
+        start = time.process_time()
+        pages.main_text(part * (1_000_000 // len(part)))
+        assert time.process_time() - start < 15, part
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, "u", PAGE % f"<article><p>{LONG}</p></article>"), (2, None, None), (None, "u", ""), (1, "u", "<p>x")]
     got = pages.extract_pages(spark.createDataFrame(rows, "page_id int, url string, html string"), ["page_id", "url"])
@@ -101,6 +125,44 @@ def test_licences_are_found_and_inherited_from_the_nearest_directory(spark):
     assert licences.scan_licences(spark.createDataFrame([], "id int, path string, text string"), "id").count() == 0
 
 
+#: Standard headers, licence texts and tags, wrapped as they usually are.
+HEADERS = {
+    "MIT": ["// SPDX-License-Identifier: MIT", "MIT License\n\nCopyright (c) 2020"],
+    "Apache-2.0": ["# SPDX-License-Identifier: Apache-2.0"],
+    "GPL-2.0": [
+        "/* SPDX-License-Identifier: GPL-2.0-only */",
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+        "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\n"
+        "published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version."
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version."
+    ],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer."
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies."
+    ],
+}
+HEADERS["BSD-3-Clause"] = [
+    HEADERS["BSD-2-Clause"][0] + "\n\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to "
+    "endorse or promote products derived from\n   this software without specific prior written permission."
+]
+
+
+def test_standard_notices_get_their_own_licence(spark):
+    rows = [(f"{name}/{i}", f"{name}/{i}", text) for name, texts in HEADERS.items() for i, text in enumerate(texts)]
+    got = licences.scan_licences(spark.createDataFrame(rows, "id string, path string, text string"), "id").collect()
+    assert {r["file_id"]: r["licence"] for r in got} == {i: i.split("/")[0] for i, _, _ in rows}
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(i, 100) for i in range(60, 64))
     rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, d), (3, d)]
