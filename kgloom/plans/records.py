@@ -206,7 +206,7 @@ def catalog(
     spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES, edge_classes: Iterable[str] = EDGE_CLASSES
 ) -> DataFrame:
     """Every entity and relation table: normalised column names and row count."""
-    return catalog_stats(load_catalog(spark, folder, tuple(node_classes) + edge_classes))
+    return catalog_stats(load_catalog(spark, folder, (*node_classes, *edge_classes)))
 
 
 def node_table_stats(spark: SparkSession, folder: str, node_classes: Iterable[str] = NODE_CLASSES) -> DataFrame:
@@ -373,7 +373,7 @@ def id_quality(
 ) -> DataFrame:
     """Raw identifier problems per table, column and status."""
     g = _inputs(spark, folder)
-    tables = {t: g.table(t) for t in tuple(node_classes) + edge_classes}
+    tables = {t: g.table(t) for t in (*node_classes, *edge_classes)}
     return quality.id_quality_report(tables, REGISTRY, ID_COLUMNS)
 
 
