@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,8 +51,12 @@ def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 def other_candidates(text: str, known: list[tuple[str, int, int, str]]) -> Iterable[re.Match]:
     """Strings without white space that could be credentials and touch no known span."""
+    spans = sorted((start, end) for _, start, end, _ in known)
+    starts = [start for start, _ in spans]
+    reached = list(accumulate((end for _, end in spans), max))
     for m in _CANDIDATE.finditer(text):
-        if all(m.end() <= start or end <= m.start() for _, start, end, _ in known):
+        before = bisect_left(starts, m.end())  # the spans that start before the candidate ends
+        if not before or reached[before - 1] <= m.start():
             yield m
 
 
@@ -89,7 +95,7 @@ class FormatAutomaton:
         self._merge_compatible()
 
     def _merge_compatible(self) -> None:
-        kept = [0]
+        kept = {0: None}  # in the order in which states were kept
         while True:
             fringe = [(s, a, t) for s in kept for a, t in self.arcs[s].items() if t not in kept]
             if not fringe:
@@ -97,7 +103,7 @@ class FormatAutomaton:
             state, symbol, new = max(fringe, key=lambda x: (self.counts[x[2]], -x[2]))
             match = next((k for k in kept if self._compatible(k, new)), None)
             if match is None:
-                kept.append(new)
+                kept[new] = None
             else:
                 self.arcs[state][symbol] = match
                 self._fold(match, new)
