@@ -139,7 +139,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents").withColumn("held_out", held_out), ~F.col("held_out"), ["doc_id", "held_out"]
     )
     return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 
 

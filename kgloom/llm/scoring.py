@@ -1,15 +1,18 @@
 """Score texts by a byte language model and by word frequencies, both learned from the corpus.
 
 Counts are summed in packed form: a task sends each bucket of keys one row with
-all its keys and counts. The most frequent words, up to a fixed number, are
-broadcast with the byte model. Any other word of a text is looked up in the
-bucket that has its count, so no vocabulary is too large and no word is left out.
+all its keys and counts. The most frequent words and strings of bytes, up to a
+fixed number, are broadcast. Any others of a text are looked up in the buckets
+that have their counts, so no vocabulary is too large and nothing is left out.
+A bucket's rows are read one after another; only its counts stay in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kgloom.llm.context_tree import ContextTree
+from kgloom.llm.context_tree import NEAR, Branches, Seen, Table, Trunk, log10_chance
 from kgloom.llm.words import SPACED, Chunk, Words, chunks, find_words
 from kgloom.session import run_dir
 
 _END = np.uint64(0xE2D)
-#: Spreads strings of bytes evenly over the buckets, and its inverse.
+#: Spreads row numbers evenly over the buckets, and its inverse.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _GATHER = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+#: The same for the three bytes that the strings of a branch share.
+_SPREAD_NEAR = np.uint64(0x9E3779)
+_GATHER_NEAR = np.uint64(pow(0x9E3779, -1, 1 << 24))
+_LOW = np.uint64((1 << 24) - 1)
 _CHUNK = 1 << 18
 _COUNTS = "kind int, bucket int, keys binary, counts binary"
 _NAMES = ["kind", "bucket", "keys", "counts"]
+_ANSWER = ["kind", "bucket", "keys", "known", "logs", "score"]
 
 
 def _byte_strings(chunk: Chunk, words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,15 +66,27 @@ def _byte_strings(chunk: Chunk, words: Words, depth: int) -> tuple[np.ndarray, n
     return grams[own], np.cumsum(length) - length
 
 
+def _branch_keys(grams: np.ndarray) -> np.ndarray:
+    """Strings of bytes as keys whose first 24 bits, and so their bucket, depend on their branch only."""
+    near = (grams >> np.uint64(8) & _LOW) * _SPREAD_NEAR & _LOW
+    return near << np.uint64(40) | grams >> np.uint64(32) << np.uint64(8) | grams & np.uint64(255)
+
+
+def _grams(keys: np.ndarray) -> np.ndarray:
+    """The strings of bytes of ``_branch_keys``."""
+    near = (keys >> np.uint64(40)) * _GATHER_NEAR & _LOW
+    return (keys >> np.uint64(8)) << np.uint64(32) | near << np.uint64(8) | keys & np.uint64(255)
+
+
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    return ((keys >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
 
 
-def _packed(kind: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> list[tuple[int, int, bytes, bytes]]:
-    """Sorted keys and their counts, one row for each bucket."""
+def _packed(kind: int, buckets: int, keys: np.ndarray, *values: np.ndarray) -> list[tuple]:
+    """Sorted keys and their values of eight bytes, one row for each bucket."""
     cuts = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
     pairs = [(b, int(i), int(j)) for b, (i, j) in enumerate(zip(cuts, cuts[1:], strict=False)) if j > i]
-    return [(kind, b, keys[i:j].tobytes(), counts[i:j].astype("<i8").tobytes()) for b, i, j in pairs]
+    return [(kind, b, keys[i:j].tobytes(), *(v[i:j].tobytes() for v in values)) for b, i, j in pairs]
 
 
 def _rows(rows: list, names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
@@ -74,31 +94,33 @@ def _rows(rows: list, names: list[str], kinds: list[pa.DataType]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def _sum_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    total, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    return total, np.bincount(inverse, np.concatenate(counts), len(total)).astype(np.int64)
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """The packed rows of each bucket, as they come; they must be sorted by bucket."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+    return groupby(rows, itemgetter(1))
 
 
-class _Tally:
-    """Counts of keys, added up as soon as there are many of them."""
+class _Sums:
+    """Sums of values by key, added up as soon as there are many of them."""
 
-    def __init__(self) -> None:
-        self.keys: list[np.ndarray] = []
-        self.counts: list[np.ndarray] = []
-        self.waiting = 0
+    def __init__(self, *kinds: str) -> None:
+        self.kinds = kinds
+        self.parts = [[np.zeros(0, k)] for k in ("<u8", *kinds)]
+        self.waiting, self.size = 0, 0
 
-    def add(self, keys: np.ndarray) -> None:
-        keys, counts = np.unique(keys, return_counts=True)
-        self.keys.append(keys)
-        self.counts.append(counts)
+    def add(self, keys: np.ndarray, *values: np.ndarray) -> None:
+        for part, new in zip(self.parts, (keys, *values), strict=True):
+            part.append(new)
         self.waiting += len(keys)
-        if self.waiting > 1 << 20:
+        if self.waiting > max(1 << 20, self.size):
             self.total()
 
-    def total(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = _sum_counts(self.keys, self.counts)
-        self.keys, self.counts, self.waiting = [keys], [counts], 0
-        return keys, counts
+    def total(self) -> list[np.ndarray]:
+        keys, inverse = np.unique(np.concatenate(self.parts[0]), return_inverse=True)
+        sums = [np.bincount(inverse, np.concatenate(v), len(keys)) for v in self.parts[1:]]
+        out = [keys, *(v.astype(k) for v, k in zip(sums, self.kinds, strict=True))]
+        self.parts, self.waiting, self.size = [[a] for a in out], 0, len(keys)
+        return out
 
 
 def _count(depth: int, buckets: int):
@@ -106,149 +128,189 @@ def _count(depth: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tallies = [_Tally(), _Tally()]
+            sums = [_Sums("<i8"), _Sums("<i8")]
             for chunk in chunks(batch.column(0), _CHUNK):
                 words = find_words(chunk, SPACED)
-                tallies[0].add(np.append(words.key, np.full(chunk.rows, _END)))
-                tallies[1].add(_byte_strings(chunk, words, depth)[0] * _SPREAD)
-            rows = []
-            for kind, tally in enumerate(tallies):
-                if tally.keys:
-                    rows += _packed(kind, *tally.total(), buckets)
+                sums[0].add(*np.unique(np.append(words.key, np.full(chunk.rows, _END)), return_counts=True))
+                strings = _branch_keys(_byte_strings(chunk, words, depth)[0])
+                sums[1].add(*np.unique(strings, return_counts=True))
+            rows = [row for kind in (0, 1) for row in _packed(kind, buckets, *sums[kind].total())]
             yield _rows(rows, _NAMES, [pa.int32(), pa.int32(), pa.binary(), pa.binary()])
 
     return run
 
 
-def _shorten(depth: int, buckets: int):
-    """Counts of strings of bytes to those of their last ``depth`` + 1 bytes."""
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each bucket and kind, of rows sorted by them."""
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+    for bucket, rows in _by_bucket(batches):
+        for kind, same in groupby(rows, itemgetter(0)):
+            sums = _Sums("<i8")
+            for _, _, keys, counts in same:
+                sums.add(np.frombuffer(keys, "<u8"), np.frombuffer(counts, "<i8"))
+            keys, counts = sums.total()
+            row = (kind, bucket, keys.tobytes(), counts.tobytes(), len(keys), int(counts.sum()))
+            yield _rows([row], [*_NAMES, "distinct", "total"], kinds)
+
+
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for keys, counts in zip(batch.column(0), batch.column(1), strict=True):
+            yield np.frombuffer(keys.as_py(), "<u8"), np.frombuffer(counts.as_py(), "<i8")
+
 
+def _top(counts: np.ndarray, limit: int) -> np.ndarray:
+    return np.sort(np.argsort(-counts, kind="stable")[:limit])
+
+
+def _frequent_words(limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = _arrays(pa.Table.from_batches([batch]), "keys", "counts")
-            short = keys * _GATHER & np.uint64((1 << (8 * (depth + 1))) - 1)
-            packed = _packed(1, *_sum_counts([short * _SPREAD], [counts]), buckets)
-            yield _rows(packed, _NAMES, [pa.int32(), pa.int32(), pa.binary(), pa.binary()])
+        for keys, counts in _counts(batches):
+            top = _top(counts, limit)
+            yield pa.record_batch({"key": keys[top].view(np.int64), "value": counts[top].astype(float)})
 
     return run
 
 
-def _arrays(table: pa.Table, *names: str) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(table.column(n).to_pylist()), t) for n, t in zip(names, ("<u8", "<i8"), strict=False)]
+def _above_branches(depth: int):
+    """What the branches of each bucket leave to the trunk."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, counts in _counts(batches):
+            above = Branches(_grams(keys), counts, depth).above
+            names = {"key": above.keys.view(np.int64), "zeros": above.zeros, "ones": above.ones, "longer": above.longer}
+            yield pa.record_batch(names)
 
-def _add_up(table: pa.Table) -> pa.Table:
-    keys, counts = _arrays(table, "keys", "counts")
-    keys, counts = _sum_counts([keys], [counts])
-    first = table.slice(0, 1)
-    return pa.table(
-        {
-            "kind": first["kind"],
-            "bucket": first["bucket"],
-            "keys": pa.array([keys.tobytes()], pa.binary()),
-            "counts": pa.array([counts.tobytes()], pa.binary()),
-            "distinct": [len(keys)],
-            "total": [int(counts.sum())],
-        }
-    )
+    return run
 
 
-def _most_frequent(limit: int):
+def _frequent_strings(trunk, depth: int, limit: int):
+    """The most frequent strings of each bucket with the logarithms of their last bytes' probabilities."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for k, c in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                keys, counts = np.frombuffer(k, "<u8"), np.frombuffer(c, "<i8")
-                top = np.sort(np.argsort(-counts, kind="stable")[:limit])
-                rows.append((keys[top].tobytes(), counts[top].tobytes()))
-            yield _rows(rows, ["keys", "counts"], [pa.binary(), pa.binary()])
+        for keys, counts in _counts(batches):
+            grams = _grams(keys)
+            top = grams[_top(counts, limit)]
+            logs = log10_chance(top, Branches(grams, counts, depth), trunk.value)
+            yield pa.record_batch({"key": top.view(np.int64), "value": logs})
 
     return run
 
 
+def _table(found: DataFrame) -> Table:
+    rows = found.toArrow()
+    return Table(rows["key"].to_numpy().view(np.uint64), rows["value"].to_numpy())
+
+
 @dataclass
-class CorpusModel:
-    """What each task needs to score texts."""
+class Frequent:
+    """What each task needs to score most of every text: counts of words and logarithms for strings of bytes."""
 
-    tree: ContextTree
-    words: np.ndarray
-    word_counts: np.ndarray
+    words: Table
+    strings: Table
 
 
-def _score(model, names: list[str]):
+def _split(keys: np.ndarray, owner: np.ndarray, rows: int) -> list[bytes]:
+    """The keys of each row, packed."""
+    ends = np.cumsum(np.bincount(owner, minlength=rows))
+    return [part.tobytes() for part in np.split(keys[np.argsort(owner, kind="stable")], ends[:-1])]
+
+
+def _score(frequent, depth: int, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m: CorpusModel = model.value
+        f: Frequent = frequent.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            sums: list[list[np.ndarray]] = [[], [], [], []]
-            rare: list[bytes] = []
+            sums: list[list[np.ndarray]] = [[], [], [], [], []]
+            rare: list[list[bytes]] = [[], []]
             for chunk in chunks(batch.column(batch.num_columns - 1), _CHUNK):
                 words = find_words(chunk, SPACED)
                 keys = np.append(words.key, np.full(chunk.rows, _END))
                 owner = np.append(words.row, np.arange(chunk.rows))
-                at = np.minimum(np.searchsorted(m.words, keys), max(len(m.words) - 1, 0))
-                known = m.words[at] == keys if len(m.words) else np.zeros(len(keys), bool)
-                logs = np.log10(m.word_counts[at[known]] + 0.5)
-                grams, first = _byte_strings(chunk, words, m.tree.depth)
+                count, known = f.words.find(keys)
+                grams, first = _byte_strings(chunk, words, depth)
+                size = np.diff(first, append=len(grams))
+                logs, seen = f.strings.find(grams)
                 sums[0].append(np.bincount(owner, minlength=chunk.rows))
                 sums[1].append(np.bincount(owner[known], minlength=chunk.rows))
-                sums[2].append(np.bincount(owner[known], logs, chunk.rows))
-                sums[3].append(np.add.reduceat(m.tree.log10(grams), first))
-                ends = np.cumsum(np.bincount(owner[~known], minlength=chunk.rows))
-                left = keys[~known][np.argsort(owner[~known], kind="stable")]
-                rare += [part.tobytes() for part in np.split(left, ends[:-1])]
+                sums[2].append(np.bincount(owner[known], np.log10(count[known] + 0.5), chunk.rows))
+                sums[3].append(size)
+                sums[4].append(np.add.reduceat(logs, first))
+                rare[0] += _split(keys[~known], owner[~known], chunk.rows)
+                rare[1] += _split(grams[~seen], np.repeat(np.arange(chunk.rows), size)[~seen], chunk.rows)
             new = [np.concatenate(s) if s else np.zeros(0) for s in sums]
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.float64()]
             arrays = [pa.array(a.astype(k.to_pandas_dtype()), k) for a, k in zip(new, kinds, strict=True)]
             ids = pa.array(np.arange(row, row + batch.num_rows), pa.int64())
             row += batch.num_rows
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids, *arrays, pa.array(rare, pa.binary())], names)
+            left = [pa.array(r, pa.binary()) for r in rare]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids, *arrays, *left], names)
 
     return run
 
 
 def _ask(buckets: int):
-    """Words that were not broadcast, packed for the buckets that have their counts: kind 2, counts are row numbers."""
+    """Words (kind 2) and strings of bytes (kind 3) that were not broadcast, for the buckets with their counts.
+
+    In place of counts come the numbers of the rows that ask.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rare = batch.column(1).to_pylist()
-            keys = np.frombuffer(b"".join(rare), "<u8")
-            rows = np.repeat(batch.column(0).to_numpy(), [len(r) // 8 for r in rare])
-            order = np.argsort(keys)
-            packed = _packed(2, keys[order], rows[order], buckets)
+            packed = []
+            for kind in (2, 3):
+                rare = batch.column(kind - 1).to_pylist()
+                keys = np.frombuffer(b"".join(rare), "<u8")
+                keys = _branch_keys(keys) if kind == 3 else keys
+                rows = np.repeat(batch.column(0).to_numpy(), [len(r) // 8 for r in rare])
+                order = np.argsort(keys, kind="stable")
+                packed += _packed(kind, buckets, keys[order], rows[order])
             yield _rows(packed, _NAMES, [pa.int32(), pa.int32(), pa.binary(), pa.binary()])
 
     return run
 
 
-def _answer(buckets: int):
-    """Sum over each row's words of one bucket, packed for the buckets of the rows: known words, and logarithms of counts."""
-
-    def run(table: pa.Table) -> pa.Table:
-        kind = table["kind"].to_numpy()
-        words, counts = _arrays(table.filter(pa.array(kind == 0)), "keys", "counts")
-        keys, rows = _arrays(table.filter(pa.array(kind == 2)), "keys", "counts")
-        count = np.zeros(len(keys))
-        if len(words):
-            at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-            count = np.where(words[at] == keys, counts[at], 0)
-        row, inverse = np.unique(rows.astype(np.uint64) * _SPREAD, return_inverse=True)
-        known = np.bincount(inverse, count > 0, len(row)).astype(np.int64)
-        logs = np.bincount(inverse, np.log10(count + 0.5), len(row)).astype(float)
-        both = zip(_packed(3, row, known, buckets), _packed(3, row, logs.view(np.int64), buckets), strict=True)
-        names, kinds = ["bucket", "keys", "counts", "logs"], [pa.int32(), *[pa.binary()] * 3]
-        return pa.Table.from_batches([_rows([(*a[1:], b[3]) for a, b in both], names, kinds)])
+def _answer(trunk, depth: int, buckets: int):
+    """Sums over each row's words and strings of one bucket, packed for the buckets of the rows.
+
+    The rows must be sorted by bucket and kind, so that counts come before questions.
+    """
+    none = np.zeros(0, "<u8"), np.zeros(0, "<i8")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_bucket(batches):
+            counts, branches = {0: none, 1: none}, None
+            for kind, _, keys, values in rows:
+                keys, values = np.frombuffer(keys, "<u8"), np.frombuffer(values, "<i8")
+                if kind < 2:
+                    counts[kind] = keys, values
+                    continue
+                asked, inverse = np.unique(keys, return_inverse=True)
+                known = logs = score = np.zeros(len(asked))
+                if kind == 3:
+                    branches = branches or Branches(_grams(counts[1][0]), counts[1][1], depth)
+                    score = log10_chance(_grams(asked), branches, trunk.value)
+                else:
+                    _, at, found = np.intersect1d(counts[0][0], asked, assume_unique=True, return_indices=True)
+                    count = np.zeros(len(asked))
+                    count[found] = counts[0][1][at]
+                    known, logs = np.sign(count), np.log10(count + 0.5)
+                sums = _Sums("<i8", "<f8", "<f8")
+                sums.add(values.view(np.uint64) * _SPREAD, known[inverse], logs[inverse], score[inverse])
+                packed = _packed(4, buckets, *sums.total())
+                yield _rows(packed, _ANSWER, [pa.int32(), pa.int32(), *[pa.binary()] * 4])
 
     return run
 
 
-def _row_sums(table: pa.Table) -> pa.Table:
-    rows, known = _arrays(table, "keys", "counts")
-    logs = np.frombuffer(b"".join(table["logs"].to_pylist()), "<f8")
-    row, inverse = np.unique(rows, return_inverse=True)
-    more = np.bincount(inverse, known, len(row)).astype(np.int64), np.bincount(inverse, logs, len(row)).astype(float)
-    return pa.table({"row": (row * _GATHER).view(np.int64), "more_known": more[0], "more_logs": more[1]})
+def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, rows in _by_bucket(batches):
+        sums = _Sums("<i8", "<f8", "<f8")
+        for _, _, *packed in rows:
+            sums.add(*(np.frombuffer(p, k) for p, k in zip(packed, ("<u8", "<i8", "<f8", "<f8"), strict=True)))
+        row, known, logs, score = sums.total()
+        names = {"row": (row * _GATHER).view(np.int64), "more_known": known, "more_logs": logs, "more_score": score}
+        yield pa.record_batch(names)
 
 
 def score_texts(
@@ -258,66 +320,70 @@ def score_texts(
     text: str = "text",
     depth: int = 5,
     frequent_words: int = 1 << 18,
-    max_strings: int = 4 << 20,
+    frequent_strings: int = 1 << 20,
 ) -> DataFrame:
     """``keep`` columns of every document with its scores by models learned from the ``training`` ones.
 
     Tokens are words between white space, A-Z in lower case, and one end.
     ``n_known`` of the ``n_tokens`` occur in the ``train_tokens``. ``base_score`` is the
     base-10 log probability by smoothed word frequencies, ``score`` that by the
-    byte model for the same tokens, written with single spaces.
+    byte model for the same tokens, written with single spaces. ``bits_per_byte`` is
+    the length of its code for them.
 
     A null or empty text is one end token. Repeated rows are scored and counted
     each. With nothing to learn from, every bit is a coin toss. Contexts have
-    ``depth`` bytes (up to 7). The byte model has an entry for each distinct string
-    of one byte more; contexts are shortened until there are at most ``max_strings``.
+    ``depth`` bytes (3 to 7) at every size of the corpus. How many words and strings
+    count as frequent, and are broadcast, changes the work but no score.
     """
+    if not NEAR <= depth <= 7:
+        raise ValueError(f"contexts have {NEAR} to 7 bytes, not {depth}")
     spark = docs.sparkSession
     folder = run_dir(spark, "text-scores")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     whole = F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text")
 
+    def in_order(packed: DataFrame) -> DataFrame:
+        return packed.repartition("bucket").sortWithinPartitions("bucket", "kind")
+
     counted = docs.where(training).select(whole).mapInArrow(_count(depth, buckets), _COUNTS)
-    summed = counted.groupBy("kind", "bucket").applyInArrow(_add_up, f"{_COUNTS}, distinct bigint, total bigint")
+    summed = in_order(counted).mapInArrow(_add_up, f"{_COUNTS}, distinct bigint, total bigint")
     summed.write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
     vocabulary, tokens = counts.where("kind = 0").agg(F.sum("distinct"), F.sum("total")).first()
     vocabulary, tokens = vocabulary or 0, tokens or 0
 
     words = counts.where("kind = 0").select("keys", "counts")
-    top = words.mapInArrow(_most_frequent(-(-frequent_words // buckets)), "keys binary, counts binary").toArrow()
-    word, word_count = _arrays(top, "keys", "counts")
-    order = np.argsort(word)
-    strings = counts.where("kind = 1")
-    while depth and (strings.agg(F.sum("distinct")).first()[0] or 0) > max_strings:
-        depth -= 1
-        shorter = strings.select("keys", "counts").mapInArrow(_shorten(depth, buckets), _COUNTS)
-        shorter = shorter.groupBy("kind", "bucket").applyInArrow(_add_up, counts.schema)
-        shorter.write.parquet(f"{folder}/strings-{depth}")
-        strings = spark.read.parquet(f"{folder}/strings-{depth}")
-    grams, gram_count = _arrays(strings.select("keys", "counts").toArrow(), "keys", "counts")
-    by_bytes = np.argsort(grams * _GATHER)
-    tree = ContextTree((grams * _GATHER)[by_bytes], gram_count[by_bytes], depth)
-    model = CorpusModel(tree, word[order], word_count[order])
+    strings = counts.where("kind = 1").select("keys", "counts")
+    above = strings.mapInArrow(_above_branches(depth), "key bigint, zeros double, ones double, longer double")
+    above = above.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "longer")]).toArrow()
+    columns = [above[c].to_numpy() for c in ("zeros", "ones", "longer")]
+    trunk = spark.sparkContext.broadcast(Trunk(Seen(above["key"].to_numpy().view(np.uint64), *columns)))
+
+    pairs = "key bigint, value double"
+    top_words = words.mapInArrow(_frequent_words(-(-frequent_words // buckets)), pairs)
+    top_strings = strings.mapInArrow(_frequent_strings(trunk, depth, -(-frequent_strings // buckets)), pairs)
+    shared = spark.sparkContext.broadcast(Frequent(_table(top_words), _table(top_strings)))
 
     narrow = docs.select(*keep, whole)
-    new = "row bigint, n_tokens bigint, known bigint, logs double, score double, rare binary"
+    new = "row bigint, n_tokens bigint, known bigint, logs double, n_bytes bigint, chance double, rare binary, strings binary"
     schema = T.StructType([*narrow.schema.fields[:-1], *T._parse_datatype_string(new).fields])
-    shared = spark.sparkContext.broadcast(model)
-    narrow.mapInArrow(_score(shared, schema.names), schema).write.parquet(f"{folder}/scored")
+    narrow.mapInArrow(_score(shared, depth, schema.names), schema).write.parquet(f"{folder}/scored")
     shared.destroy()
     scored = spark.read.parquet(f"{folder}/scored")
 
-    asked = scored.where("length(rare) > 0").select("row", "rare").mapInArrow(_ask(buckets), _COUNTS)
-    both = asked.unionByName(counts.where("kind = 0").select(*_NAMES))
-    rest = both.groupBy("bucket").applyInArrow(_answer(buckets), "bucket int, keys binary, counts binary, logs binary")
-    rest = rest.groupBy("bucket").applyInArrow(_row_sums, "row bigint, more_known bigint, more_logs double")
+    asked = scored.where("length(rare) + length(strings) > 0").select("row", "rare", "strings")
+    both = asked.mapInArrow(_ask(buckets), _COUNTS).unionByName(counts.select(*_NAMES))
+    packed = "kind int, bucket int, keys binary, known binary, logs binary, score binary"
+    rest = in_order(in_order(both).mapInArrow(_answer(trunk, depth, buckets), packed))
+    rest = rest.mapInArrow(_row_sums, "row bigint, more_known bigint, more_logs double, more_score double")
     scale = float(np.log10(tokens + 0.5 * (vocabulary + 1)))
+    score = F.col("chance") + F.coalesce("more_score", F.lit(0.0))
     return scored.join(rest, "row", "left").select(
         *keep,
         "n_tokens",
         (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - scale * F.col("n_tokens")).alias("base_score"),
-        "score",
+        score.alias("score"),
+        (-score * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
     )

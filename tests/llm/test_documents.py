@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kgloom.llm import contamination, packing, quality, scoring, secrets, shards, similar
-from kgloom.llm.context_tree import ContextTree
 from kgloom.llm.differencing import balance
 from kgloom.llm.spans import replace_spans
 
@@ -204,7 +203,7 @@ def test_bare_credentials_among_the_examples_do_not_hide_others():
 
 
 def test_scores_are_probabilities_and_beat_word_frequencies(spark, docs, empty):
-    got = scoring.score_texts(docs, F.col("doc_id") != 5, ["doc_id"], frequent_words=64, max_strings=5000)
+    got = scoring.score_texts(docs, F.col("doc_id") != 5, ["doc_id"], frequent_words=64, frequent_strings=500)
     rows = {r["doc_id"]: r for r in got.collect()}
     tokens = {doc: [*SPACED.findall(lower(text)), "\n"] for doc, text in ODD_DOCS}
     seen = Counter(t for doc, text in ODD_DOCS if doc not in (None, 5) for t in tokens[doc])
@@ -215,19 +214,75 @@ def test_scores_are_probabilities_and_beat_word_frequencies(spark, docs, empty):
         assert row["train_tokens"] == total
         assert row["base_score"] == pytest.approx(base)
         assert row["score"] < 0
+        assert row["bits_per_byte"] == pytest.approx(-row["score"] * math.log2(10) / len(" ".join(tokens[doc]).replace(" \n", "\n").encode()))
     assert rows[5]["score"] > rows[5]["base_score"] * 2
     assert scoring.score_texts(empty, F.lit(True), ["doc_id"]).count() == 0
     untrained = scoring.score_texts(spark.createDataFrame([(1, "ab")], "doc_id int, text string"), F.lit(False), ["doc_id"])
     assert untrained.first()["score"] == pytest.approx(24 * math.log10(0.5))
 
 
-def test_next_byte_probabilities_add_up_to_one():
-    text = np.frombuffer(prose(1, 2000).encode(), np.uint8).astype(np.uint64)
-    grams, counts = np.unique(text[:-2] << np.uint64(16) | text[1:-1] << np.uint64(8) | text[2:], return_counts=True)
-    tree = ContextTree(grams, counts, 2)
-    for context in (b"th", b"zz", b"\n\n"):
-        start = np.uint64(int.from_bytes(context, "big") << 8)
-        assert (10 ** tree.log10(start + np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-4)
+class PlainTree:
+    """Weighs contexts of up to three bytes one by one, straight from the definition."""
+
+    def __init__(self, texts):
+        self.seen, self.children, self.known = {}, {}, {}
+        for text in texts:
+            padded = b"\n\n\n" + text
+            for i in range(3, len(padded)):
+                for j in range(8):
+                    bits, bit = padded[i] >> (8 - j) | 1 << j, padded[i] >> (7 - j) & 1
+                    for n in range(4):
+                        node = padded[i - n : i], bits
+                        self.seen.setdefault(node, [0, 0])[bit] += 1
+                        if n:
+                            self.children.setdefault((padded[i - n + 1 : i], bits), set()).add(node)
+
+    def weights(self, node):
+        """Log probability of the node's bits by its own estimate and by the mixture."""
+        if node not in self.known:
+            a, b = self.seen[node]
+            own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+            mixed = own
+            if len(node[0]) < 3:
+                longer = sum(self.weights(child)[1] for child in self.children[node])
+                mixed = np.logaddexp(own, longer) - math.log(2)
+            self.known[node] = own, mixed
+        return self.known[node]
+
+    def log10(self, text):
+        total, padded = 0.0, b"\n\n\n" + text
+        for i in range(3, len(padded)):
+            for j in range(8):
+                bits, bit, one = padded[i] >> (8 - j) | 1 << j, padded[i] >> (7 - j) & 1, None
+                for n in range(3, -1, -1):
+                    node = padded[i - n : i], bits
+                    if node in self.seen:
+                        a, b = self.seen[node]
+                        own, mixed = self.weights(node)
+                        stop = 1 if n == 3 else math.exp(own - math.log(2) - mixed)
+                        estimate = (b + 0.5) / (a + b + 1)
+                        one = estimate if one is None else stop * estimate + (1 - stop) * one
+                one = 0.5 if one is None else one
+                total += math.log10(one if bit else 1 - one)
+        return total
+
+
+def test_scores_match_a_plain_tree_however_they_are_spread(spark):
+    texts = [prose(i, 40) for i in range(12)] + ["", "é ü 漢字 " * 5 + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    written = [" ".join(t.split()).encode() + b"\n" for t in texts]
+    tree = PlainTree(t for i, t in enumerate(written) if i % 3)
+    want = [tree.log10(t) for t in written]
+    buckets = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, frequent in ((buckets, 1 << 20), ("3", 0), ("50", 100)):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            got = scoring.score_texts(
+                docs, F.col("doc_id") % 3 != 0, ["doc_id"], depth=3, frequent_words=frequent, frequent_strings=frequent
+            )
+            assert [r["score"] for r in got.orderBy("doc_id").collect()] == pytest.approx(want, rel=1e-9)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", buckets)
 
 
 def test_shards_are_even_gapless_and_keep_copies_together(spark, empty):
