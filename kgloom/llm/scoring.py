@@ -26,17 +26,14 @@ from kgloom.llm.words import SPACED, Chunk, Words, chunks, find_words
 from kgloom.session import run_dir
 
 _END = np.uint64(0xE2D)
-#: Spreads row numbers evenly over the buckets, and its inverse.
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_GATHER = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-#: The same for the three bytes that the strings of a branch share.
+#: Spreads the three bytes that the strings of a branch share evenly over the buckets, and its inverse.
 _SPREAD_NEAR = np.uint64(0x9E3779)
 _GATHER_NEAR = np.uint64(pow(0x9E3779, -1, 1 << 24))
 _LOW = np.uint64((1 << 24) - 1)
 _CHUNK = 1 << 18
 _COUNTS = "kind int, bucket int, keys binary, counts binary"
 _NAMES = ["kind", "bucket", "keys", "counts"]
-_ANSWER = ["kind", "bucket", "keys", "known", "logs", "score"]
+_ANSWER = ["kind", "bucket", "rows", "known", "logs", "score"]
 
 
 def _byte_strings(chunk: Chunk, words: Words, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -252,28 +249,29 @@ def _score(frequent, depth: int, names: list[str]):
 def _ask(buckets: int):
     """Words (kind 2) and strings of bytes (kind 3) that were not broadcast, for the buckets with their counts.
 
-    In place of counts come the numbers of the rows that ask.
+    In place of counts come the number of the batch's first row and those of the rows that ask.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = []
+            packed, first = [], batch.column(0).to_numpy()[:1].tobytes()
             for kind in (2, 3):
                 rare = batch.column(kind - 1).to_pylist()
                 keys = np.frombuffer(b"".join(rare), "<u8")
                 keys = _branch_keys(keys) if kind == 3 else keys
                 rows = np.repeat(batch.column(0).to_numpy(), [len(r) // 8 for r in rare])
                 order = np.argsort(keys, kind="stable")
-                packed += _packed(kind, buckets, keys[order], rows[order])
+                asked = _packed(kind, buckets, keys[order], rows[order])
+                packed += [(*question, first + asking) for *question, asking in asked]
             yield _rows(packed, _NAMES, [pa.int32(), pa.int32(), pa.binary(), pa.binary()])
 
     return run
 
 
-def _answer(trunk, depth: int, buckets: int):
-    """Sums over each row's words and strings of one bucket, packed for the buckets of the rows.
+def _answer(trunk, depth: int):
+    """For each packed question the sums over each row's words or strings, sent back to the batch that asks.
 
-    The rows must be sorted by bucket and kind, so that counts come before questions.
+    The packed rows must be sorted by bucket and kind, so that counts come before questions.
     """
     none = np.zeros(0, "<u8"), np.zeros(0, "<i8")
 
@@ -296,20 +294,21 @@ def _answer(trunk, depth: int, buckets: int):
                     count[found] = counts[0][1][at]
                     known, logs = np.sign(count), np.log10(count + 0.5)
                 sums = _Sums("<i8", "<f8", "<f8")
-                sums.add(values.view(np.uint64) * _SPREAD, known[inverse], logs[inverse], score[inverse])
-                packed = _packed(4, buckets, *sums.total())
-                yield _rows(packed, _ANSWER, [pa.int32(), pa.int32(), *[pa.binary()] * 4])
+                sums.add(values[1:].view(np.uint64), known[inverse], logs[inverse], score[inverse])
+                answer = (kind, int(values[0]), *(a.tobytes() for a in sums.total()))
+                yield _rows([answer], _ANSWER, [pa.int32(), pa.int64(), *[pa.binary()] * 4])
 
     return run
 
 
 def _row_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All answers for the rows of one batch together."""
     for _, rows in _by_bucket(batches):
         sums = _Sums("<i8", "<f8", "<f8")
         for _, _, *packed in rows:
             sums.add(*(np.frombuffer(p, k) for p, k in zip(packed, ("<u8", "<i8", "<f8", "<f8"), strict=True)))
         row, known, logs, score = sums.total()
-        names = {"row": (row * _GATHER).view(np.int64), "more_known": known, "more_logs": logs, "more_score": score}
+        names = {"row": row.view(np.int64), "more_known": known, "more_logs": logs, "more_score": score}
         yield pa.record_batch(names)
 
 
@@ -373,8 +372,8 @@ def score_texts(
 
     asked = scored.where("length(rare) + length(strings) > 0").select("row", "rare", "strings")
     both = asked.mapInArrow(_ask(buckets), _COUNTS).unionByName(counts.select(*_NAMES))
-    packed = "kind int, bucket int, keys binary, known binary, logs binary, score binary"
-    rest = in_order(in_order(both).mapInArrow(_answer(trunk, depth, buckets), packed))
+    packed = "kind int, bucket bigint, rows binary, known binary, logs binary, score binary"
+    rest = in_order(in_order(both).mapInArrow(_answer(trunk, depth), packed))
     rest = rest.mapInArrow(_row_sums, "row bigint, more_known bigint, more_logs double, more_score double")
     scale = float(np.log10(tokens + 0.5 * (vocabulary + 1)))
     score = F.col("chance") + F.coalesce("more_score", F.lit(0.0))
