@@ -15,23 +15,24 @@ def _graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "mi_nodes"), read_table(spark, folder, "mi_edges")
 
 
-# Edge labels read by the evidence, summary and context patterns.
+# Edge labels read by the context pattern, and by those of evidence and its summary.
+CONTEXT_LABELS = ["interactorType", "organism", "preferredIdentifier", "database"]
 EVIDENCE_LABELS = [
     "identifiers", "database", "interactionType", "interactions", "complexExpansion",
-    "interactorA", "interactorB", "interactorType", "preferredIdentifier", "organism",
+    "interactorA", "interactorB", "interactorType", "preferredIdentifier",
     "BIE_PARTICIPANTA", "BIE_PARTICIPANTB", "biologicalRole", "identificationMethods",
     "experiment", "PUB_EXP", "hostOrganism", "interactionDetectionMethod",
 ]
 
 
-def _indexed_graph(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _indexed_graph(spark: SparkSession, folder: str, labels: list[str]) -> tuple[DataFrame, DataFrame]:
     """The graph for patterns of many hops.
 
-    Each hop filters the edges by label, so the edges are first written once
-    partitioned by label and every hop reads only its own.
+    Each hop filters the edges by label and tests their ends, so the edges are
+    first written once with what is known of their ends, partitioned by label.
     """
     nodes, edges = _graph(spark, folder)
-    return nodes, patterns.edges_by_label(edges, run_dir(spark, "edges-by-label"), EVIDENCE_LABELS)
+    return nodes, patterns.edges_by_label(nodes, edges, run_dir(spark, "edges-by-label"), labels)
 
 
 def interactor_a_nodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,20 +75,18 @@ def interaction_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def interactor_context(spark: SparkSession, folder: str) -> DataFrame:
     """Each typed interactor with its organism and source database."""
-    nodes, edges = _indexed_graph(spark, folder)
+    nodes, edges = _indexed_graph(spark, folder, CONTEXT_LABELS)
     return patterns.interactor_context(nodes, edges)
 
 
 def interaction_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Every binary interaction flattened into twenty fields."""
-    nodes, edges = _indexed_graph(spark, folder)
-    return patterns.interaction_evidence(nodes, edges)
+    return patterns.interaction_evidence(_indexed_graph(spark, folder, EVIDENCE_LABELS)[1])
 
 
 def interaction_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct interactions and interactor pairs per source database and interaction type."""
-    nodes, edges = _indexed_graph(spark, folder)
-    return patterns.interaction_summary(nodes, edges)
+    return patterns.interaction_summary(_indexed_graph(spark, folder, EVIDENCE_LABELS)[1])
 
 
 # -- interactor records --------------------------------------------------------

@@ -1,6 +1,10 @@
 """A small interaction graph covering required, optional, reverse, undirected and fan-out paths."""
 
+from conftest import data_dir
+from pyspark.sql import functions as F
+
 from kgloom.operators import patterns
+from kgloom.plans import interactions
 
 NODES = [
     ("n1", ["GraphBinaryInteractionEvidence"], None, None, None),
@@ -57,9 +61,8 @@ def test_reverse_and_undirected(spark):
     assert [(r.n, r.c) for r in und if r.n == "n2"] == [("n2", None)]
 
 
-def test_interaction_evidence_counts_combinations(spark):
-    nodes, edges = _graph(spark)
-    rows = patterns.interaction_evidence(nodes, edges).collect()
+def test_interaction_evidence_counts_combinations(spark, scratch):
+    rows = patterns.interaction_evidence(patterns.edges_by_label(*_graph(spark), f"{scratch}/graph")).collect()
     # n1: 2 identifiers x 2 cluster links x 2 methods on participant A; n2 has no identifiers.
     assert len(rows) == 8
     assert {r.n for r in rows} == {"n1"}
@@ -68,23 +71,29 @@ def test_interaction_evidence_counts_combinations(spark):
     assert all(r.b is None and r.role_a is None for r in rows)
 
 
-def test_interactor_context_requires_type(spark):
+def test_interactor_context_requires_type(spark, scratch):
     nodes, edges = _graph(spark)
-    rows = patterns.interactor_context(nodes, edges).collect()
+    rows = patterns.interactor_context(nodes, patterns.edges_by_label(nodes, edges, f"{scratch}/graph")).collect()
     assert [(r.n, r.o, r.typ, r.src) for r in rows] == [("a1", "org", "protein", "intact")]
 
 
-def test_many_hop_patterns_give_equal_rows_over_label_partitioned_edges(spark):
-    from conftest import data_dir
+def test_hops_over_described_edges_match_joins_with_the_nodes(spark, scratch):
+    """Also where nodes repeat, have no labels or do not exist."""
+    nodes, edges = (spark.read.parquet(f"{data_dir('odd')}/{t}.parquet") for t in ("mi_nodes", "mi_edges"))
+    nodes = nodes.unionByName(nodes.where("hash(id) % 3 = 0")).unionByName(nodes.where("hash(id) % 7 = 0").withColumn("shortName", F.lit("other")))
+    described = patterns.edges_by_label(nodes, edges, f"{scratch}/graph", ["database", "interactorA"])
+    for label, src_label, dst_label in (("database", "GraphXref", "GraphCvTerm"), ("interactorA", None, "GraphInteractor"), ("database", None, None)):
+        names = patterns.node_property(nodes, "shortName", "b", "name")
+        want = patterns.labelled_hop(nodes, edges, label, "a", "b", src_label, dst_label).select("a", "b")
+        got = patterns.described_hop(described, label, "a", "b", src_label, dst_label)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())) != []
+        got = patterns.described_hop(described, label, "a", "b", src_label, dst_label, name="shortName")
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.join(names, "b").select("a", "b", "name").collect()))
 
-    from kgloom.plans import interactions
 
-    folder = data_dir("odd")
-    graph = [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("mi_nodes", "mi_edges")]
-    for job in (interactions.interaction_evidence, interactions.interaction_summary, interactions.interactor_context):
-        direct = getattr(patterns, job.__name__)(*graph)
-        indexed = job(spark, folder)
-        assert indexed.exceptAll(direct).count() == 0 and direct.exceptAll(indexed).count() == 0, job.__name__
+def test_evidence_looks_up_no_node_after_its_edges_are_written(spark):
+    files = interactions.interaction_evidence(spark, data_dir("odd")).inputFiles()
+    assert files and all("/edges/label=" in f for f in files)
 
 
 def test_a_self_loop_is_one_link(spark):
