@@ -81,7 +81,7 @@ def disorder_gene_evidence(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("disorder_id")
         .agg(F.array_sort(F.collect_list("s")).alias("asserted_by"))
     )
-    names = g.deduped_nodes("disorder").select(F.col("id").alias("disorder_id"), F.col("displayName").alias("name"))
+    names = g.node_names("disorder").toDF("disorder_id", "name")
     out = stats.join(sources, "disorder_id", "left").join(names, "disorder_id", "left")
     return out.select(
         "disorder_id",

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kgloom.operators.dedupe import dedupe_edge_records, dedupe_node_records
+from kgloom.operators.dedupe import NODE_KEYS, dedupe_edge_records, dedupe_node_records, keep_first, record_order
 from kgloom.operators.records import build_edges, build_nodes, edge_map_view, node_map_view, union_all
 from kgloom.presets import BIOMEDICAL
 from kgloom.sources.catalog import read_table
@@ -66,6 +66,16 @@ class GraphInputs:
     def deduped_edges(self, cls: str) -> DataFrame:
         return dedupe_edge_records(self.edges(cls), self.schema.edge(cls))
 
+    def node_names(self, cls: str) -> DataFrame:
+        """The id and ``displayName`` of each deduplicated node.
+
+        The columns up to the name in the order of survivors decide which name stays, so no others are shuffled.
+        """
+        nodes = self.nodes(cls)
+        order = record_order(nodes, NODE_KEYS)
+        first = keep_first(nodes, NODE_KEYS, order[: order.index("displayName") + 1])
+        return first.select("id", "displayName")
+
     def all_nodes(self, classes: Iterable[str]) -> DataFrame:
         return union_all([self.node_view(c) for c in classes])
 

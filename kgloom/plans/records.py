@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kgloom.functions.ids import force_namespace, infer_label, licence_lookup, normalize_id
 from kgloom.functions.parse import split_list
 from kgloom.operators import quality
-from kgloom.operators.dedupe import record_text_map
+from kgloom.operators.dedupe import EDGE_KEYS, record_text_map
 from kgloom.operators.records import (
     EDGE_PROVENANCE,
     PROVENANCE,
@@ -117,7 +117,7 @@ def drug_target_licences(spark: SparkSession, folder: str) -> DataFrame:
     # aggregate) are taken first and the class's licence list added after.
     licences = edge_provenance_columns(SCHEMA.edge("drug_has_target"), SCHEMA.licences)[2]
     pairs = linked_ends(g.edges("drug_has_target")).select("src", "dst").distinct().select("src", "dst", licences.alias("licences"))
-    drugs = g.deduped_nodes("drug").select(F.col("id").alias("src"), F.col("displayName").alias("drug_name"))
+    drugs = g.node_names("drug").toDF("src", "drug_name")
     proteins = g.nodes("protein").select(F.col("id").alias("dst")).distinct()
     return (
         pairs.join(drugs, "src")
@@ -392,6 +392,10 @@ def approximate_key_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licences_by_class(spark: SparkSession, folder: str, edge_classes: Iterable[str] = EDGE_CLASSES) -> DataFrame:
-    """Deduplicated edges per class and licence, flagging restricted licences."""
+    """Deduplicated edges per class and licence, flagging restricted licences.
+
+    Licences are constant within a class, so only the keys of its edges are shuffled.
+    """
     g = _inputs(spark, folder)
-    return quality.licence_audit({c: g.deduped_edges(c) for c in edge_classes})
+    keys = {c: g.edges(c).select(*EDGE_KEYS).distinct() for c in edge_classes}
+    return quality.licence_audit({c: k.select(edge_provenance_columns(SCHEMA.edge(c), SCHEMA.licences)[2]) for c, k in keys.items()})
