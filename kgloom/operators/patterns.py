@@ -6,6 +6,8 @@ a left join applied after the required parts, and a label test is a semi
 join against the nodes carrying that label. Each edge label is filtered
 first, so every join reads only the edges it needs, and no ``distinct`` is
 added: repeated edges give repeated rows, as a pattern match does.
+Patterns of many hops take edges that ``edges_by_label`` has written with the
+labels and properties of both ends, and join no nodes.
 """
 
 from __future__ import annotations
