@@ -188,13 +188,14 @@ def _examples(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))]
 
 
-def learn_formats(docs: DataFrame, text: str = "text", sample: int = 3000) -> FormatScorer:
+def learn_formats(docs: DataFrame, text: str = "text", sample: int = 3000, longest: int = 200) -> FormatScorer:
     """Infer the formats of credentials and of ordinary strings from at most ``sample`` distinct ones of each kind.
 
     The sample holds the values with the smallest hashes, so it is the same on every run.
+    Values of more than ``longest`` characters are not learned from, but scored like all others.
     """
     found = map_text(docs, text, [], "found array<struct<kind:string,value:string>>", _examples)
-    values = found.select(F.inline("found")).where(F.length("value") <= 200).distinct()
+    values = found.select(F.inline("found")).where(F.length("value") <= longest).distinct()
     path = run_dir(docs.sparkSession, "secret-formats")
     values.write.parquet(path)
     values = docs.sparkSession.read.parquet(path)
