@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kgloom.functions.ids import normalize_id
 from kgloom.operators import network
+from kgloom.operators.communities import communities
 from kgloom.operators.records import union_all
 from kgloom.plans.inputs import GraphInputs, linked_ends
 from kgloom.presets.biomedical import SCHEMA
@@ -36,6 +37,12 @@ def interaction_components(spark: SparkSession, folder: str) -> DataFrame:
     return network.connected_components(_interactions(spark, folder))
 
 
+def protein_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of the interaction network: proteins densely linked among each other and sparsely to the rest."""
+    found = communities(network.undirected_links(_interactions(spark, folder)))
+    return found.select(F.col("node").alias("protein_id"), "community", "size")
+
+
 def disorder_ancestors(subtype_edges: DataFrame) -> DataFrame:
     """All ancestors of each disorder through subtype edges (src is a subtype of dst)."""
     return network.ancestors(subtype_edges.select("src", "dst"))

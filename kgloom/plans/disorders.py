@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -142,3 +142,61 @@ def drug_network_rank(spark: SparkSession, folder: str, disorder: str | None = N
     is_drug = F.col("node").startswith("d")
     scores = network.walk_scores(links, seeds.where(F.col("disorder_id") == disorder).select("node"), is_drug)
     return scores.where(is_drug).select(F.substring("node", 2, 1 << 30).alias("drug_id"), "score")
+
+
+def expand_module(links: DataFrame, seeds: DataFrame, add: int = 100) -> DataFrame:
+    """Add proteins to the ``seeds`` (``node``) one by one, each time the one whose links to the module chance explains least.
+
+    Returns ``round``, ``protein_id``, ``links`` (into the module at that time) and ``p_value`` of up to ``add`` proteins. ``links``
+    are distinct pairs ``a``, ``b``. Chances within a billionth of each other tie; the smallest id then wins.
+
+    Each round counts the links to the latest additions on top of a written table, which
+    takes them in after ten rounds, and works out one chance for each combination of sizes.
+    """
+    keep = network.Rounds(links.sparkSession, "module")
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = keep(both.repartitionByRange("a").sortWithinPartitions("a"))  # so that a few proteins' links are found without reading all
+    seeds = seeds.select(F.col("node").alias("b"), F.lit(True).alias("seed")).distinct()
+    known = both.join(seeds, "b", "left").groupBy(F.col("a").alias("node")).agg(
+        F.count(F.lit(1)).alias("degree"), F.count("seed").alias("links")
+    )
+    known = keep(known.join(seeds.withColumnRenamed("b", "node"), "node", "left"))
+    size = known.agg(F.count(F.lit(1)).alias("all"), F.count("seed").alias("module")).first()
+    outside = known.where("seed is null").select("node", "degree", "links")
+    added, recent = [], []
+    while len(added) < add:
+        new = both.where(F.col("a").isin(recent)).groupBy(F.col("b").alias("node")).agg(F.count(F.lit(1)).alias("new"))
+        total = (F.col("links") + F.coalesce("new", F.lit(0))).alias("links")
+        outside_now = outside.where(~F.col("node").isin(recent)).join(new, "node", "left").select("node", "degree", total)
+        kinds = outside_now.where("links > 0").groupBy("degree", "links").agg(F.min("node").alias("node"))
+        chance = _overlap_chances(F.lit(size["all"]), F.lit(size["module"] + len(added)), "degree", "links")
+        best = _least(kinds.withColumn("p_value", chance))
+        if best is None:
+            break
+        if len(recent) == 10:
+            outside, recent = keep(outside_now), []
+        recent.append(best["node"])
+        added.append((len(added) + 1, best["node"], best["links"], best["p_value"]))
+    return links.sparkSession.createDataFrame(added, "round int, protein_id string, links bigint, p_value double")
+
+
+def _least(scored: DataFrame) -> Row | None:
+    """The row of smallest ``p_value``; of those within a billionth of it, the one with the smallest ``node``."""
+    count = 100
+    while True:
+        rows = scored.orderBy("p_value").limit(count).collect()
+        tied = [r for r in rows if r["p_value"] <= rows[0]["p_value"] * (1 + 1e-9)]
+        if len(tied) < count:
+            return min(tied, key=lambda r: r["node"], default=None)
+        count *= 10
+
+
+def module_expansion(spark: SparkSession, folder: str, disorder: str | None = None, add: int = 100) -> DataFrame:
+    """The proteins most significantly linked to those of a disorder, by default the one with the most proteins, in the order added."""
+    g = GraphInputs(spark, folder, SCHEMA)
+    own = disorder_proteins(g)
+    if disorder is None:
+        most = own.groupBy("disorder_id").count().orderBy(F.desc("count"), "disorder_id").first()
+        disorder = most["disorder_id"] if most else ""
+    seeds = own.where(F.col("disorder_id") == disorder).select(F.col("protein").alias("node"))
+    return expand_module(network.undirected_links(g.edges("protein_interacts_with_protein")), seeds, add)
