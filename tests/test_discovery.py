@@ -12,7 +12,7 @@ from conftest import data_dir
 from kgloom.functions.alignment import LETTERS, SCORES, align, letter_codes
 from kgloom.functions.molecules import atom_chains
 from kgloom.operators import paths
-from kgloom.operators.homologs import find_homologs
+from kgloom.operators.homologs import find_homologs, seed_matches, seeds
 from kgloom.operators.mentions import find_mentions
 from kgloom.operators.structures import similar_sets
 from kgloom.plans import discovery
@@ -176,3 +176,17 @@ def test_discovery_jobs_on_odd_tables(spark):
     mentions = discovery.disorder_mentions(spark, folder)
     assert mentions.count() == mentions.distinct().count() > 0
     assert discovery.drug_structure_similarity(spark, folder, 0.3).where("drug_a >= drug_b").count() == 0
+
+
+def test_seeds_shared_by_chance_are_no_matches(spark):
+    """Unrelated sequences that share a seed would else make rows for every pair of them."""
+    rng = random.Random(5)
+    # Invented sequences, alike in nothing but one of a few short stretches.
+    shared = ["".join(rng.choices("ACDEFGHIKLMNPQRSTVWY", k=10)) for _ in range(6)]
+    texts = [rng.choice(shared).join("".join(rng.choices("ACDEFGHIKLMNPQRSTVWY", k=60)) for _ in range(2)) for _ in range(120)]
+    values = [set(seeds(letter_codes(t))[1].tolist()) for t in texts]
+    sharing = sum(not a.isdisjoint(b) for a, b in itertools.permutations(values, 2))
+    table = spark.createDataFrame(list(enumerate(texts)), "number long, sequence string")
+    met = {tuple(r) for r in seed_matches(table, table).select("query", "hit").collect()}
+    assert {(i, i) for i in range(len(texts))} <= met
+    assert sharing > 500 and len(met) - len(texts) < sharing / 5
