@@ -14,7 +14,7 @@ from kgloom.functions.molecules import atom_chains
 from kgloom.operators import paths
 from kgloom.operators.homologs import find_homologs, seed_matches, seeds
 from kgloom.operators.mentions import find_mentions
-from kgloom.operators.structures import similar_sets
+from kgloom.operators.structures import likely_pairs, similar_sets
 from kgloom.plans import discovery
 
 TEXTS = [
@@ -78,6 +78,18 @@ def test_similar_sets_match_all_pairs(spark):
         assert set(got) == want and len(got) == len(want) > 0
 
 
+def test_sets_with_common_features_are_not_paired_for_them(spark):
+    rng = random.Random(7)
+    sets = [set(rng.sample(range(100), 30)) for _ in range(300)]
+    sets += [s - set(rng.sample(sorted(s), 5)) for s in sets[:50]]
+    table = spark.createDataFrame([(i, [f"f{x}" for x in s]) for i, s in enumerate(sets)], "number long, features array<string>")
+    got = [tuple(sorted(r)) for r in likely_pairs(table, 0.5).collect()]
+    pairs = list(itertools.combinations(range(len(sets)), 2))
+    similar = {(i, j) for i, j in pairs if 2 * len(sets[i] & sets[j]) >= len(sets[i] | sets[j])}
+    # Nearly all of the 61,000 pairs share some feature.
+    assert similar <= set(got) and len(got) == len(set(got)) < len(similar) + 600
+
+
 def plain_paths(a, b, first, links, last):
     """All shortest paths, one step longer in each try."""
     near = defaultdict(set)
