@@ -141,27 +141,41 @@ def best_similarity_partner(spark: SparkSession, folder: str) -> DataFrame:
     return best.select("protein_id", "best.partner_id", "best.evalue")
 
 
-def drug_target_overlap(spark: SparkSession, folder: str, cell_drugs: int = 1 << 14) -> DataFrame:
+def drug_target_overlap(spark: SparkSession, folder: str, cell_drugs: int = 1 << 14, hub_drugs: int = 1000) -> DataFrame:
     """For each drug, how many other drugs share a target protein with it.
 
-    Drugs are numbered, and each protein gets bitmaps of the drugs that target
-    it. The union of the bitmaps of a drug's targets counts each other drug
-    once, so a protein that very many drugs target never yields their pairs.
+    Proteins that more than ``hub_drugs`` drugs target never yield pairs. Drugs
+    with the same such hubs have the same drugs beside them there, so these are counted once for each set of hubs, as the
+    union of the hubs' bitmaps of drugs. Other proteins yield pairs; those that also meet at a hub are left out.
     """
+    keep = network.Rounds(spark, "target-overlap")
     edges = linked_ends(GraphInputs(spark, folder, SCHEMA).edges("drug_has_target"))
-    targets = edges.select(F.col("src").alias("drug_id"), F.col("dst").alias("protein")).distinct()
+    targets = keep(edges.select(F.col("src").alias("drug_id"), F.col("dst").alias("protein")).distinct())
     drugs = targets.select("drug_id").distinct()
     cells = -(-drugs.count() // cell_drugs) or 1
     cell = F.pmod(F.xxhash64("drug_id"), F.lit(cells))
     place = F.row_number().over(Window.partitionBy("cell").orderBy("drug_id"))
-    numbered = drugs.withColumn("cell", cell).select("drug_id", (F.col("cell") * (1 << 20) + place).alias("number"))
-    bitmaps = (
-        targets.join(numbered, "drug_id")
-        .groupBy("protein", F.bitmap_bucket_number("number").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+    numbered = keep(drugs.withColumn("cell", cell).select("drug_id", (F.col("cell") * (1 << 20) + place).alias("number")))
+    hubs = keep(targets.groupBy("protein").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_drugs).select("protein"))
+    targets = targets.join(numbered, "drug_id").select("number", "protein")
+    at_hubs = keep(targets.join(hubs, "protein", "left_semi"))
+    sets = at_hubs.groupBy("number").agg(F.array_sort(F.collect_list("protein")).alias("hubs"))
+    known = keep(numbered.join(sets, "number", "left").withColumn("hubs", F.coalesce("hubs", F.array().cast("array<string>"))))
+
+    bitmaps = at_hubs.groupBy("protein", F.bitmap_bucket_number("number").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")
     )
-    shared = targets.join(bitmaps, "protein").groupBy("drug_id", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
-    return shared.groupBy("drug_id").agg((F.sum("n") - 1).alias("overlapping_drugs"))
+    kinds = known.select("hubs").distinct().select("hubs", F.explode("hubs").alias("protein"))
+    beside = kinds.join(bitmaps, "protein").groupBy("hubs", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
+    beside = beside.groupBy("hubs").agg((F.sum("n") - 1).alias("at_hubs"))
+
+    near = keep(targets.join(hubs, "protein", "left_anti").join(known.select("number", "hubs"), "number"))
+    other = near.select("protein", F.col("number").alias("number2"), F.col("hubs").alias("hubs2"))
+    apart = (F.col("number") != F.col("number2")) & ~F.arrays_overlap("hubs", "hubs2")
+    pairs = near.join(other, "protein").where(apart).select("number", "number2").distinct()
+    pairs = pairs.groupBy("number").agg(F.count(F.lit(1)).alias("elsewhere"))
+    counted = known.join(beside, "hubs", "left").join(pairs, "number", "left").na.fill(0, ["at_hubs", "elsewhere"])
+    return counted.select("drug_id", (F.col("at_hubs") + F.col("elsewhere")).alias("overlapping_drugs"))
 
 
 def disorder_descendant_genes(spark: SparkSession, folder: str) -> DataFrame:

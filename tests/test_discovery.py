@@ -15,7 +15,7 @@ from kgloom.operators import paths
 from kgloom.operators.homologs import find_homologs, seed_matches, seeds
 from kgloom.operators.mentions import find_mentions
 from kgloom.operators.structures import likely_pairs, similar_sets
-from kgloom.plans import discovery
+from kgloom.plans import analytics, discovery
 
 TEXTS = [
     (1, "Gout,  GOUT\tand\nred  gout; goutte"),
@@ -202,3 +202,18 @@ def test_seeds_shared_by_chance_are_no_matches(spark):
     met = {tuple(r) for r in seed_matches(table, table).select("query", "hit").collect()}
     assert {(i, i) for i in range(len(texts))} <= met
     assert sharing > 500 and len(met) - len(texts) < sharing / 5
+
+
+def test_drugs_that_share_targets_are_counted_once_at_hubs_and_elsewhere(spark, tmp_path):
+    rng = random.Random(3)
+    rows = {(f"drugbank.DB{d:05d}", f"uniprot.P{int(40 * rng.random() ** 3):05d}") for d in range(60) for _ in range(rng.randint(1, 4))}
+    rows |= {("drugbank.DB00099", "uniprot.P99999")}
+    columns = "sourceDomainId string, targetDomainId string, type string"
+    spark.createDataFrame([(*r, "DrugHasTarget") for r in rows], columns).write.parquet(str(tmp_path / "drug_has_target.parquet"))
+    held = defaultdict(set)
+    for drug, protein in rows:
+        held[drug.replace(".", ":")].add(protein)
+    want = {a: sum(a != b and not held[a].isdisjoint(held[b]) for b in held) for a in held}
+    for most in (0, 5, 1000):  # every protein is a hub, some are, none is
+        got = [tuple(r) for r in analytics.drug_target_overlap(spark, str(tmp_path), cell_drugs=16, hub_drugs=most).collect()]
+        assert dict(got) == want and len(got) == len(want)
