@@ -49,6 +49,12 @@ def test_cores_and_triangles_match_plain_versions(spark):
     assert network.core_numbers(df.limit(0)).count() == network.triangle_counts(df.limit(0)).count() == 0
 
 
+def test_triangles_gather_no_table_to_broadcast_it(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (1, 3)], "a int, b int")
+    plan = network.triangle_counts(links)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def reached(links):
     up = defaultdict(set)
     for a, b in links:
