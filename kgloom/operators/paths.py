@@ -4,7 +4,8 @@ A path leads from ``a`` to one of its first nodes, over any number of links to o
 of the last nodes of ``b``, and on to ``b``. All pairs are searched at once: in every
 round the side with fewer links to follow grows by one step, for the pairs that are
 still open only. Each step keeps, for each node reached, how many shortest ways
-lead there and the one that sorts first, so nothing is walked twice.
+lead there and the one that sorts first, so nothing is walked twice. Ids are replaced by
+numbers in their order meanwhile, as every row of a search holds a whole path.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from kgloom.operators.network import Rounds
 from kgloom.operators.records import union_all
 
 
+#: Links that one task follows in a step.
+_TASK_ROWS = 500_000
+
+
 @dataclass(frozen=True)
 class _Meeting:
     """Pairs whose shortest paths meet after so many steps from either end: ``a``, ``b``, ``node``, ``n``, ``path``."""
@@ -63,7 +68,7 @@ class _Search:
             if None in work:
                 return
             side, name = (self.ahead, "a") if work[0] <= work[1] else (self.back, "b")
-            side.append(self._step(side, left.select(F.col(name).alias("end")).distinct(), forward=name == "a"))
+            side.append(self._step(side, left.select(F.col(name).alias("end")).distinct(), name == "a", min(work)))
 
     def _work(self, frontier: DataFrame, ends: DataFrame) -> int | None:
         """How many links the next step follows; None if no pair is left."""
@@ -71,15 +76,44 @@ class _Search:
         row = near.agg(F.count(F.lit(1)).alias("nodes"), F.sum("links").alias("links")).first()
         return (row["links"] or 0) if row["nodes"] else None
 
-    def _step(self, side: list[DataFrame], ends: DataFrame, forward: bool) -> DataFrame:
+    def _step(self, side: list[DataFrame], ends: DataFrame, forward: bool, work: int) -> DataFrame:
         grown = side[-1].join(ends, "end", "left_semi").join(self.links, "node")
         path = F.concat("path", F.array("next")) if forward else F.concat(F.array("next"), "path")
+        # Paths are sorted to find the first. Tasks of a bounded number of rows keep that small, also at hubs.
+        tasks = max(self.keep.spark.sparkContext.defaultParallelism, -(-work // _TASK_ROWS))
+        grown = grown.select("end", "next", "n", "path").repartition(tasks, "end", "next")
         reached = grown.groupBy("end", F.col("next").alias("node")).agg(F.sum("n").alias("n"), F.min(path).alias("path"))
         # Links go both ways, so a node seen before was seen in one of the last two steps.
         seen = union_all([s.select("end", "node") for s in side[-2:]])
         return self.keep(reached.join(seen, ["end", "node"], "left_anti"))
 
 
+def numbered(keep: Rounds, tables: list[DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
+    """The ``name`` and ``number`` of every id in the tables, both in the same order, and the tables with numbers for ids."""
+    tables = [keep(t) for t in tables]
+    ids = keep(union_all([t.select(F.col(c).alias("name")) for t in tables for c in t.columns]).distinct())
+    ordered = ids.repartitionByRange("name").sortWithinPartitions("name")
+    names = keep(ordered.select("name", F.monotonically_increasing_id().alias("number")))
+    out = []
+    for table in tables:
+        columns = table.columns
+        for c in columns:
+            table = table.join(names.select(F.col("name").alias(c), F.col("number").alias(f"{c}_number")), c).drop(c)
+        out.append(table.select(*[F.col(f"{c}_number").alias(c) for c in columns]))
+    return names, out
+
+
+def _named(keep: Rounds, names: DataFrame, found: DataFrame) -> DataFrame:
+    """The ids for the numbers in ``a``, ``b`` and ``path``."""
+    rows = keep(found.withColumn("row", F.monotonically_increasing_id()))
+    steps = rows.select("row", F.posexplode("path").alias("place", "number")).join(names, "number")
+    path = F.array_sort(F.collect_list(F.struct("place", "name")))["name"].alias("path")
+    out = rows.drop("path").join(steps.groupBy("row").agg(path), "row", "left")
+    for end in ("a", "b"):
+        out = out.withColumnRenamed(end, "number").join(names.withColumnRenamed("name", end), "number").drop("number")
+    return out.select(*found.columns)
+
+
 def explain_pairs(pairs: DataFrame, first: DataFrame, links: DataFrame, last: DataFrame) -> DataFrame:
     """Each distinct pair with the length of its shortest paths, their number, and the one that sorts first.
 
@@ -87,7 +121,9 @@ def explain_pairs(pairs: DataFrame, first: DataFrame, links: DataFrame, last: Da
     links ``a`` to ``b``; ``last`` each last ``node`` before ``b`` and the node ``via`` which it leads there. All
     are ids that are set. A pair without a path has null ``steps``, no ``paths`` and a null ``path``.
     """
-    search = _Search(pairs, first, links, last)
+    keep = Rounds(pairs.sparkSession, "path-ids")
+    names, tables = numbered(keep, [pairs.select("a", "b"), first.select("a", "node"), links.select("a", "b"), last.select("node", "via", "b")])
+    search = _Search(*tables)
     found = [
         m.found.groupBy("a", "b")
         .agg(F.sum("n").alias("paths"), F.min("path").alias("path"))
@@ -95,12 +131,15 @@ def explain_pairs(pairs: DataFrame, first: DataFrame, links: DataFrame, last: Da
         for m in search.meetings
     ]
     out = search.pairs.join(union_all(found), ["a", "b"], "left")
-    return out.select("a", "b", "steps", F.coalesce("paths", F.lit(0).cast("bigint")).alias("paths"), "path")
+    out = out.select("a", "b", "steps", F.coalesce("paths", F.lit(0).cast("bigint")).alias("paths"), "path")
+    return _named(keep, names, out)
 
 
 def all_shortest_paths(pairs: DataFrame, first: DataFrame, links: DataFrame, last: DataFrame) -> DataFrame:
     """One row (``a``, ``b``, ``path``) for every shortest path of each pair; tables as for ``explain_pairs``."""
-    search = _Search(pairs, first, links, last)
+    keep = Rounds(pairs.sparkSession, "path-ids")
+    names, tables = numbered(keep, [pairs.select("a", "b"), first.select("a", "node"), links.select("a", "b"), last.select("node", "via", "b")])
+    search = _Search(*tables)
     out = []
     for m in search.meetings:
         paths = m.found.select("a", "b", "node", F.array("node").alias("path"))
@@ -111,7 +150,7 @@ def all_shortest_paths(pairs: DataFrame, first: DataFrame, links: DataFrame, las
             paths = _extend(paths, search.links, level.select(F.col("end").alias("b"), F.col("node").alias("next")), "b", before=False)
         paths = paths.join(search.last, ["b", "node"])
         out.append(paths.select("a", "b", F.concat("path", F.array("via", "b")).alias("path")))
-    return union_all(out)
+    return _named(keep, names, union_all(out))
 
 
 def _extend(paths: DataFrame, links: DataFrame, level: DataFrame, end: str, before: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from conftest import data_dir
 
 from kgloom.functions.alignment import LETTERS, SCORES, align, letter_codes
 from kgloom.functions.molecules import atom_chains
-from kgloom.operators import paths
+from kgloom.operators import network, paths
 from kgloom.operators.homologs import find_homologs, seed_matches, seeds
 from kgloom.operators.mentions import find_mentions
 from kgloom.operators.structures import likely_pairs, similar_sets
@@ -217,3 +217,12 @@ def test_drugs_that_share_targets_are_counted_once_at_hubs_and_elsewhere(spark,
     for most in (0, 5, 1000):  # every protein is a hub, some are, none is
         got = [tuple(r) for r in analytics.drug_target_overlap(spark, str(tmp_path), cell_drugs=16, hub_drugs=most).collect()]
         assert dict(got) == want and len(got) == len(want)
+
+
+def test_searches_hold_numbers_that_sort_like_the_ids(spark):
+    ids = ["b", "a", "Z", "é", "zz", "z", "\U0001f9ec", "\uffee", "a-1"]
+    pairs = spark.createDataFrame(list(zip(ids, reversed(ids), strict=True)), "a string, b string")
+    names, (table,) = paths.numbered(network.Rounds(spark, "test"), [pairs])
+    number = {r["name"]: r["number"] for r in names.collect()}
+    assert sorted(number, key=number.get) == sorted(ids)
+    assert {tuple(r) for r in table.collect()} == {(number[a], number[b]) for a, b in pairs.collect()}
