@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kgloom.operators import network
+from kgloom.operators.walks import walk_scores
 from kgloom.plans.inputs import GraphInputs, linked_ends
 from kgloom.presets.biomedical import SCHEMA
 
@@ -133,14 +134,15 @@ def drug_network_rank(spark: SparkSession, folder: str, disorder: str | None = N
     drug, protein = F.concat(F.lit("d"), "src"), F.concat(F.lit("p"), "dst")
     targets = linked_ends(g.edges("drug_has_target")).select(drug.alias("a"), protein.alias("b")).distinct()
     between = network.undirected_links(g.edges("protein_interacts_with_protein"))
-    links = targets.unionByName(between.select(*[F.concat(F.lit("p"), c).alias(c) for c in ("a", "b")]))
+    keep = network.Rounds(spark, "drug-network")
+    links = keep(targets.unionByName(between.select(*[F.concat(F.lit("p"), c).alias(c) for c in ("a", "b")])))
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    seeds = disorder_proteins(g).select("disorder_id", F.concat(F.lit("p"), "protein").alias("node")).join(nodes, "node", "left_semi")
+    seeds = keep(disorder_proteins(g).select("disorder_id", F.concat(F.lit("p"), "protein").alias("node")).join(nodes, "node", "left_semi"))
     if disorder is None:
         most = seeds.groupBy("disorder_id").count().orderBy(F.desc("count"), "disorder_id").first()
         disorder = most["disorder_id"] if most else ""
     is_drug = F.col("node").startswith("d")
-    scores = network.walk_scores(links, seeds.where(F.col("disorder_id") == disorder).select("node"), is_drug)
+    scores = walk_scores(links, seeds.where(F.col("disorder_id") == disorder).select("node"), is_drug)
     return scores.where(is_drug).select(F.substring("node", 2, 1 << 30).alias("drug_id"), "score")
 
 
