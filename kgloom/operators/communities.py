@@ -6,50 +6,53 @@ and ``d`` link ends adds ``l / m - (d / 2m)^2``.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kgloom.operators.network import Rounds, connected_components
+from kgloom.operators.settling import first_split, numbered_nodes
 
 #: Smaller rises of modularity are rounding.
 _LEAST = 1e-12
 
 
-def communities(links: DataFrame, unsettled: float = 0.01, first: float = 0.1) -> DataFrame:
+def communities(links: DataFrame, unsettled: float = 0.01) -> DataFrame:
     """``node``, ``community`` (its smallest node) and ``size`` for every node of the distinct links ``a``, ``b``.
 
-    Nodes move to better communities until at most the share ``unsettled`` of them would still gain by a move
-    of their own. Communities are then parted where no link holds them together, and joined as long
-    as that gains. All of it repeats until nothing changes; the first two passes, whose work is done over by later ones, stop at
-    the larger share ``first`` and a quarter of it.
+    Starts from a good split, which many quick moves at once have made. Then nodes move to better communities until at
+    most the share ``unsettled`` of them would still gain by a move of their own. Communities are
+    then parted where no link holds them together, and joined as long as that gains. All of it repeats until nothing changes.
 
-    Each of these steps raises modularity, so the job ends. Ties are settled by node, so the order of rows never matters.
+    Each of these later steps raises modularity, so the job ends. Ties are settled by node, so the order of rows never matters.
     """
     keep = Rounds(links.sparkSession, "communities")
+    links = keep(links.select("a", "b"))
+    names = numbered_nodes(keep, links)
+    for end in ("a", "b"):
+        links = links.join(names.select(F.col("node").alias(end), F.col("number").alias(f"{end}_number")), end)
     one = F.lit(1).cast("long").alias("weight")
-    both = keep(links.select("a", "b", one).unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"), one)))
+    ways = F.array(*[F.struct(F.col(f"{a}_number").alias("a"), F.col(f"{b}_number").alias("b")) for a, b in ("ab", "ba")])
+    both = keep(links.select(F.inline(ways)).select("a", "b", one))
     ends = both.count()
-    alone = both.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-    at = keep(alone.select("node", "degree", _founded_by("node", 0), F.col("degree").alias("total")))
+    alone = keep(both.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree")))
+    split = first_split(keep, both, alone, ends, 0.8 * unsettled)
+    at = _with_totals(keep(alone.join(split, "node").select("node", "degree", _founded_by("home", 0))), keep)
     nodes, whole = at.count(), False
-    for share in itertools.chain((first, first / 4), itertools.repeat(unsettled)):
+    while True:
         changed = False
         while True:
             moves = _moves(both, at, ends, keep, _founded_by("node", keep.count))
-            if moves.count() <= share * nodes:
+            if moves.count() <= unsettled * nodes:
                 break
             at, changed = _moved(at, _together(moves, ends), keep), True
             keep.remove(moves)
         keep.remove(moves)
         if whole and not changed:
-            sizes = at.groupBy("home").agg(F.min("node").alias("community"), F.count(F.lit(1)).alias("size"))
-            return at.join(sizes, "home").select("node", "community", "size")
-        whole = share == unsettled
-        if whole:
-            at = _parted(both, at, keep)
-        at = _joined(both, at, ends, keep)
+            named = keep(at.join(names.select(F.col("node").alias("name"), F.col("number").alias("node")), "node").select("name", "home"))
+            sizes = named.groupBy("home").agg(F.min("name").alias("community"), F.count(F.lit(1)).alias("size"))
+            return named.join(sizes, "home").select(F.col("name").alias("node"), "community", "size")
+        whole = True
+        at = _joined(both, _parted(both, at, keep), ends, keep)
 
 
 def _founded_by(node: str, time: int) -> Column:

@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+from kgloom.operators import communities as steps
 from kgloom.operators.communities import communities
 from kgloom.plans.disorders import expand_module
 
@@ -47,6 +48,15 @@ def test_communities_cannot_be_bettered(spark):
     assert sorted(again.collect()) == sorted(found)
 
 
+def test_communities_seldom_join_all_links_with_all_nodes(spark, monkeypatch):
+    rng, joins, moves = random.Random(5), [], steps._moves
+    monkeypatch.setattr(steps, "_moves", lambda *args: joins.append(1) or moves(*args))
+    links = sorted({tuple(sorted(rng.sample(range(400), 2))) for _ in range(3000)})
+    found = communities(spark.createDataFrame([(f"n{a}", f"n{b}") for a, b in links], "a string, b string"), unsettled=0.05).collect()
+    home = {int(r["node"][1:]): r["community"] for r in found}
+    assert modularity(links, home) > 0.15 and len(joins) <= 12
+
+
 def test_communities_of_no_links(spark):
     assert communities(spark.createDataFrame([], "a string, b string")).count() == 0
 
