@@ -37,8 +37,9 @@ class _Search:
 
     def __init__(self, pairs: DataFrame, first: DataFrame, links: DataFrame, last: DataFrame) -> None:
         self.keep = Rounds(pairs.sparkSession, "paths")
-        both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        self.links = self.keep(both.select(F.col("a").alias("node"), F.col("b").alias("next")))
+        # A link is numbered and kept once, and turned both ways when it is read.
+        ways = [F.struct(F.col(x).alias("node"), F.col(y).alias("next")) for x, y in ("ab", "ba")]
+        self.links = self.keep(links.select("a", "b")).select(F.inline(F.array(*ways)))
         self.degree = self.keep(self.links.groupBy("node").agg(F.count(F.lit(1)).alias("links")))
         self.pairs = self.keep(pairs.distinct())
         starts = first.join(self.pairs.select("a").distinct(), "a", "left_semi").distinct()
@@ -52,7 +53,8 @@ class _Search:
         self._run()
 
     def _run(self) -> None:
-        left = self.pairs
+        left, grown = self.pairs, {"a": self.ahead, "b": self.back}
+        work: dict[str, DataFrame] = {}
         while True:
             a, b = (side[-1].select(F.col("end").alias(name), "node", F.col("n").alias(f"n_{name}"), F.col("path").alias(f"path_{name}"))
                     for side, name in ((self.ahead, "a"), (self.back, "b")))
@@ -60,21 +62,22 @@ class _Search:
             met = left.join(a, "a").join(b, ["b", "node"])
             met = self.keep(met.select("a", "b", "node", (F.col("n_a") * F.col("n_b")).alias("n"), path.alias("path")))
             self.meetings.append(_Meeting(len(self.ahead) - 1, len(self.back) - 1, met))
+            left = left.select("a", "b").join(met.select("a", "b"), ["a", "b"], "left_anti")
+            work |= {name: self._work(side[-1], left.select(F.col(name).alias("end")), name) for name, side in grown.items()}
             # A pair one of whose ends reaches nothing new has no path at all.
-            left = left.join(met.select("a", "b"), ["a", "b"], "left_anti")
-            left = left.join(self.ahead[-1].select(F.col("end").alias("a")).distinct(), "a", "left_semi")
-            left = self.keep(left.join(self.back[-1].select(F.col("end").alias("b")).distinct(), "b", "left_semi"))
-            work = [self._work(side[-1], left.select(F.col(name).alias("end"))) for side, name in ((self.ahead, "a"), (self.back, "b"))]
-            if None in work:
+            left = self.keep(left.join(work["a"], "a").join(work["b"], "b"))
+            ends = F.array(*[F.struct(F.lit(x).alias("side"), F.col(x).alias("end"), F.col(f"links_{x}").alias("links")) for x in "ab"])
+            links = dict(left.select(F.inline(ends)).distinct().groupBy("side").agg(F.sum("links")).collect())
+            if not links:
                 return
-            side, name = (self.ahead, "a") if work[0] <= work[1] else (self.back, "b")
-            side.append(self._step(side, left.select(F.col(name).alias("end")).distinct(), name == "a", min(work)))
+            side, name = (self.ahead, "a") if links["a"] <= links["b"] else (self.back, "b")
+            side.append(self._step(side, left.select(F.col(name).alias("end")).distinct(), name == "a", links[name]))
+            grown = {name: side}
 
-    def _work(self, frontier: DataFrame, ends: DataFrame) -> int | None:
-        """How many links the next step follows; None if no pair is left."""
-        near = frontier.join(ends.distinct(), "end", "left_semi").join(self.degree, "node", "left")
-        row = near.agg(F.count(F.lit(1)).alias("nodes"), F.sum("links").alias("links")).first()
-        return (row["links"] or 0) if row["nodes"] else None
+    def _work(self, frontier: DataFrame, ends: DataFrame, name: str) -> DataFrame:
+        """How many links the next step follows from each of the ends that reached something new."""
+        near = frontier.select("end", "node").join(ends.distinct(), "end", "left_semi").join(self.degree, "node", "left")
+        return self.keep(near.groupBy(F.col("end").alias(name)).agg(F.coalesce(F.sum("links"), F.lit(0)).alias(f"links_{name}")))
 
     def _step(self, side: list[DataFrame], ends: DataFrame, forward: bool, work: int) -> DataFrame:
         grown = side[-1].join(ends, "end", "left_semi").join(self.links, "node")
@@ -91,7 +94,7 @@ class _Search:
 def numbered(keep: Rounds, tables: list[DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
     """The ``name`` and ``number`` of every id in the tables, both in the same order, and the tables with numbers for ids."""
     tables = [keep(t) for t in tables]
-    ids = keep(union_all([t.select(F.col(c).alias("name")) for t in tables for c in t.columns]).distinct())
+    ids = keep(union_all([t.select(F.explode(F.array(*t.columns)).alias("name")) for t in tables]).distinct())
     ordered = ids.repartitionByRange("name").sortWithinPartitions("name")
     names = keep(ordered.select("name", F.monotonically_increasing_id().alias("number")))
     out = []

@@ -226,3 +226,22 @@ def test_searches_hold_numbers_that_sort_like_the_ids(spark):
     number = {r["name"]: r["number"] for r in names.collect()}
     assert sorted(number, key=number.get) == sorted(ids)
     assert {tuple(r) for r in table.collect()} == {(number[a], number[b]) for a, b in pairs.collect()}
+
+
+def test_path_search_reads_each_table_once_for_a_result(spark, monkeypatch):
+    """Tables of ids, links and nodes reached are the large ones; no plan may scan one for each column or direction."""
+    plans, keep = [], network.Rounds.__call__
+
+    def spied(self, df):
+        plans.append((df.columns, df._jdf.queryExecution().optimizedPlan().collectLeaves().size()))
+        return keep(self, df)
+
+    monkeypatch.setattr(network.Rounds, "__call__", spied)
+    rows = {"a string, b string": [("a", "b")], "a string, node string": [("a", "p")], "node string, via string, b string": [("r", "g", "b")]}
+    pairs, first, last = (spark.createDataFrame(r, s) for s, r in rows.items())
+    links = spark.createDataFrame([("p", "q"), ("q", "r")], "a string, b string")
+    found = paths.explain_pairs(pairs, first, links, last).collect()
+    assert [tuple(r) for r in found] == [("a", "b", 5, 1, ["a", "p", "q", "r", "g", "b"])]
+    assert next(n for columns, n in plans if columns == ["name"]) == 4  # the tables with ids
+    numbered = next(i for i, (columns, _) in enumerate(plans) if columns == ["name", "number"]) + 1
+    assert plans[numbered][1] == 3  # the links, and the numbers of either end
