op3: sort shingles instead of hashing them, and compare sets without a loop over shingles

Symptom: the n-gram similarity join spent 252 CPU seconds per GB of documents, 184 of them in Python.
Evidence: a profile of both text scans showed over a third of their time in np.unique, which hashes the keys before it sorts them. The exact comparison of candidates gathered a Python list of arrays, one for each shingle of each set.
Fix: drop repeated shingles by a sort and a comparison of neighbours. Gather a set's inverted lists with array operations, in steps of bounded size, and skip shingles that no other set has.
Effect: at 0.6 GB of input CPU 546 -> 388 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 11770 -> 5774 s, shuffle 34.32 -> 34.32 GB, spill 0.00 -> 0.00 GB, read 20.59 -> 20.59 GB, longest task 66 -> 43 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 922 -> 838 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 48 -> 54 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -39,6 +39,14 @@ _NAMES = ["bucket", "sets", "keys", "lengths"]
 _BLOCK = 1000
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """The different keys in order. ``np.unique`` hashes them before it sorts, which takes several times as long."""
+    keys = np.sort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return keys[new]
+
+
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each chunk of texts: its first text, the set sizes, and all sets' sorted 48-bit keys in text order.
 
@@ -54,7 +62,7 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray
                 start, short = runs(words, n)
                 whole = count[words.row[start]] == n
                 row, key = np.append(row, words.row[start[whole]]), np.append(key, short[whole])
-        both = np.unique((row.astype(np.uint64) << np.uint64(48)) | (key >> np.uint64(16)))
+        both = _distinct((row.astype(np.uint64) << np.uint64(48)) | (key >> np.uint64(16)))
         sizes = np.bincount((both >> np.uint64(48)).astype(np.int64), minlength=chunk.rows)
         yield chunk.first, sizes, both & np.uint64((1 << 48) - 1)
 
@@ -239,8 +247,11 @@ def _candidates(percent: int):
     return run
 
 
-def _compare(percent: int):
-    """Compare the sets of one block, or those of two blocks with each other, through their inverted lists."""
+def _compare(percent: int, most: int = 1 << 18):
+    """Compare the sets of one block, or those of two blocks with each other, through their inverted lists.
+
+    A set's lists are read about ``most`` entries at a time, so a long text among many near copies takes no more memory.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
@@ -249,11 +260,13 @@ def _compare(percent: int):
         sets = [np.frombuffer(b, "<u8") for b in table.column("shingles").to_pylist()]
         size = np.array([len(s) for s in sets])
         owner = np.repeat(np.arange(len(sets)), size)
-        _, element = np.unique(np.concatenate(sets), return_inverse=True)
-        order = np.argsort(element, kind="stable")
-        ends = np.cumsum(np.bincount(element))
-        lists = np.split(owner[order], ends[:-1])
-        at = np.concatenate(([0], np.cumsum(size)))
+        _, element, length = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        members, first = owner[np.argsort(element, kind="stable")], np.cumsum(length) - length
+        # A shingle that no other set has makes nothing similar.
+        shared = length[element] > 1
+        element = element[shared]
+        at = np.concatenate(([0], np.cumsum(np.bincount(owner[shared], minlength=len(sets)))))
+        step = max(most // int(length.max()), 1)
         root = list(range(len(sets)))
         links = np.zeros(len(sets), np.int64)
 
@@ -264,7 +277,12 @@ def _compare(percent: int):
             return i
 
         for i in range(len(sets)):
-            both = np.bincount(np.concatenate([lists[e] for e in element[at[i] : at[i + 1]]]), minlength=len(sets))
+            both = np.zeros(len(sets), np.int64)
+            for k in range(at[i], at[i + 1], step):
+                part = element[k : min(k + step, at[i + 1])]
+                n = length[part]
+                entries = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                both += np.bincount(members[entries], minlength=len(sets))
             similar = 100 * both >= percent * (size + size[i] - both)
             similar &= (side != side[i]) | (side < 0)
             similar[i] = False

@@ -1,11 +1,13 @@
 """Document operators against plain versions, on odd rows and on an empty table."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from llm.corpora import ODD_DOCS, SPACED, lower, odd_table, prose
 from pyspark.sql import functions as F
@@ -96,6 +98,24 @@ def test_similar_documents_match_all_pairs(spark, docs, empty):
     assert similar.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("most", [1, 50, 1 << 18])
+def test_sets_are_compared_alike_in_any_number_of_steps(most):
+    rng = random.Random(4)
+    sets = [set(rng.sample(range(60), rng.randint(1, 40))) for _ in range(30)] + [{1000}]
+    sets += [s - {min(s)} or {2000} for s in sets[:20]]
+    copies = [rng.randint(1, 3) for _ in sets]
+    table = pa.table({
+        "set_id": pa.array(range(len(sets)), pa.int64()),
+        "copies": pa.array(copies, pa.int64()),
+        "side": pa.array([-1] * len(sets), pa.int32()),
+        "shingles": [np.array(sorted(s), "<u8").tobytes() for s in sets],
+    })
+    got = similar._compare(80, most)(table).to_pydict()
+    near = [[j for j, t in enumerate(sets) if i != j and 100 * len(s & t) >= 80 * len(s | t)] for i, s in enumerate(sets)]
+    assert got["links"] == [sum(copies[j] for j in n) for n in near] and sum(got["links"]) > 20
+    assert all(got["dst"][i] == got["dst"][j] for i, n in enumerate(near) for j in n)
+
+
 def test_similarity_at_the_limit_and_in_chains(spark, monkeypatch):
     """Small and large sets, each changed step by step, so that many pairs lie around the limit."""
     rows = []
